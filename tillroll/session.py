@@ -23,9 +23,10 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tillroll") -> SparkSession:
+                  app_name: str = "tillroll", driver_memory: str = "16g") -> SparkSession:
     """A session for local runs and tests (no UI, UTC session time)."""
     builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
