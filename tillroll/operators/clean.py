@@ -86,14 +86,19 @@ def country_codes(lines: DataFrame) -> DataFrame:
     return code_point_codes(lines, "country", "country_code")
 
 
+def finish_lines(kept: DataFrame, source_cols: list[str], order_col: str = ORDER_COL) -> DataFrame:
+    """Parse dates and add line total and calendar parts to lines that survived cleaning."""
+    lines = add_calendar_parts(parse_dates(kept))
+    lines = lines.withColumn("line_total", F.col("quantity") * F.col("price"))
+    ordered = ([order_col] if order_col in kept.columns else []) + source_cols
+    return lines.select(*ordered, "line_total", "hour", "day_of_week", "month")
+
+
 def clean_lines_uncoded(raw: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
     """Clean lines without the country code (which depends on all surviving countries)."""
     require_columns(raw, REQUIRED_LINE_COLUMNS, "invoice lines")
     kept = drop_repeats(raw.where(passes_rules()), order_col)
-    lines = add_calendar_parts(parse_dates(kept))
-    lines = lines.withColumn("line_total", F.col("quantity") * F.col("price"))
-    ordered = ([order_col] if order_col in raw.columns else []) + source_columns(raw, order_col)
-    return lines.select(*ordered, "line_total", "hour", "day_of_week", "month")
+    return finish_lines(kept, source_columns(raw, order_col), order_col)
 
 
 def clean_lines(raw: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
