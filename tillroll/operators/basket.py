@@ -133,3 +133,18 @@ def rule_records(rules: DataFrame, places: int = 4) -> DataFrame:
                                 F.round("confidence", places).alias("confidence"),
                                 F.round("lift", places).alias("lift")))
     return rules.select(ante.alias("antecedents"), cons.alias("consequents"), record.alias("record"))
+
+
+def _baskets_sql() -> str:
+    from tillroll.operators.clean import CLEAN_LINES_SQL
+    return f"""
+WITH clean AS ({CLEAN_LINES_SQL}),
+net AS (SELECT invoice, description, sum(quantity) AS q FROM clean WHERE invoice IS NOT NULL GROUP BY 1, 2)
+SELECT invoice, list_sort(coalesce(list(description) FILTER (WHERE q > 0), [])) AS items,
+       CAST(count(*) FILTER (WHERE q > 0) AS INTEGER) AS item_count
+FROM net GROUP BY invoice
+"""
+
+
+# Reference SQL (DuckDB) of the baskets over a view ``invoice_lines``.
+BASKETS_SQL = _baskets_sql()

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import money_sum
 from tillroll.functions.dates import weekday_code_of_name
 from tillroll.schema import ORDER_COL
 
@@ -28,7 +29,7 @@ def customer_aggregates(clean: DataFrame, first_of: str, order_col: str = ORDER_
     first_key = _first_line_key(clean, order_col)
     grouped = (clean.where(F.col("customer_id").isNotNull())
                .groupBy("customer_id")
-               .agg(F.sum("line_total").alias("total_purchase"),
+               .agg(money_sum("line_total").alias("total_purchase"),
                     F.countDistinct("invoice").alias("invoice_count"),
                     F.min_by(first_of, first_key).alias(first_of),
                     F.mode("hour", True).alias("_hour"),
@@ -44,3 +45,39 @@ def customer_aggregates(clean: DataFrame, first_of: str, order_col: str = ORDER_
 def customer_features(clean: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
     """One row per customer: spend, invoices, first country code, busiest hour and weekday, active months."""
     return customer_aggregates(clean, "country_code", order_col).select(*FEATURE_COLUMNS)
+
+
+def _features_sql(first_col: str) -> str:
+    from tillroll.operators.clean import CLEAN_LINES_SQL
+    return f"""
+WITH clean AS ({CLEAN_LINES_SQL}),
+hours AS (
+    SELECT customer_id, hour, row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, hour) AS r
+    FROM clean WHERE hour IS NOT NULL GROUP BY customer_id, hour
+),
+days AS (
+    SELECT customer_id, day_of_week,
+           row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, day_of_week) AS r
+    FROM clean WHERE day_of_week IS NOT NULL GROUP BY customer_id, day_of_week
+),
+base AS (
+    SELECT customer_id, CAST(sum(CAST(line_total AS DECIMAL(38,6))) AS DOUBLE) AS total_purchase, count(DISTINCT invoice) AS invoice_count,
+           arg_min({first_col}, row_order) AS {first_col}, count(DISTINCT month) AS month_count
+    FROM clean GROUP BY customer_id
+)
+SELECT b.customer_id, b.total_purchase, b.invoice_count, b.{first_col},
+       CAST(coalesce(h.hour, 0) AS INTEGER) AS most_active_hour,
+       CAST(coalesce(list_position(['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'],
+                                   d.day_of_week) - 1, 0) AS INTEGER) AS most_active_day,
+       b.month_count
+FROM base b
+LEFT JOIN hours h ON h.customer_id = b.customer_id AND h.r = 1
+LEFT JOIN days d ON d.customer_id = b.customer_id AND d.r = 1
+"""
+
+
+# Reference SQL (DuckDB) of the customer features over a view ``invoice_lines``.
+CUSTOMER_FEATURES_SQL = _features_sql("country_code")
+# The same with the first line's country text (the streaming form of the features).
+CUSTOMER_FEATURES_FIRST_COUNTRY_SQL = _features_sql("country").replace(
+    "b.country,", "b.country AS first_country,")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions import money_sum
 from tillroll.functions.dates import weekday_index
 from tillroll.schema import WEEKDAYS
 
@@ -69,7 +70,7 @@ def weekday_hour_counts(clean: DataFrame) -> DataFrame:
                      F.col("hour").cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).alias("line_count"),
                  F.countDistinct("invoice").alias("invoice_count"),
-                 F.sum("line_total").alias("revenue")))
+                 money_sum("line_total").alias("revenue")))
 
 
 def top_products_by_country(clean: DataFrame, n: int = 20) -> DataFrame:
@@ -90,7 +91,7 @@ def monthly_sales_by_country(clean: DataFrame) -> DataFrame:
                  F.countDistinct("invoice").alias("invoice_count"),
                  F.countDistinct("customer_id").alias("customer_count"),
                  F.sum("quantity").cast("bigint").alias("units"),
-                 F.sum("line_total").alias("revenue")))
+                 money_sum("line_total").alias("revenue")))
 
 
 # Grouping sets of the one-pass trend report: (country, invoice) feeds the
@@ -193,7 +194,7 @@ SELECT hour, count(*) AS line_count FROM clean WHERE invoice_date IS NOT NULL GR
 
 WEEKDAY_HOUR_COUNTS_SQL = _over_clean("""
 SELECT CAST((dayofweek(invoice_date) + 6) % 7 AS INTEGER) AS day_index, hour,
-       count(*) AS line_count, count(DISTINCT invoice) AS invoice_count, sum(line_total) AS revenue
+       count(*) AS line_count, count(DISTINCT invoice) AS invoice_count, CAST(sum(CAST(line_total AS DECIMAL(38,6))) AS DOUBLE) AS revenue
 FROM clean WHERE invoice_date IS NOT NULL GROUP BY 1, 2
 """)
 
@@ -209,7 +210,7 @@ MONTHLY_SALES_BY_COUNTRY_SQL = _over_clean("""
 SELECT CAST(year(invoice_date) AS INTEGER) AS year, CAST(month(invoice_date) AS INTEGER) AS month, country,
        count(*) AS line_count, count(DISTINCT invoice) AS invoice_count,
        count(DISTINCT customer_id) AS customer_count, CAST(sum(quantity) AS BIGINT) AS units,
-       sum(line_total) AS revenue
+       CAST(sum(CAST(line_total AS DECIMAL(38,6))) AS DOUBLE) AS revenue
 FROM clean WHERE invoice_date IS NOT NULL GROUP BY 1, 2, 3
 """)
 
