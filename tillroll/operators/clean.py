@@ -218,7 +218,7 @@ WITH passed AS (
     SELECT * FROM invoice_lines
     WHERE NOT coalesce(starts_with(invoice, 'C'), false)
       AND customer_id IS NOT NULL AND description IS NOT NULL AND country IS NOT NULL
-      AND quantity > 0 AND price > 0 AND NOT isnan(price)
+      AND quantity > 0 AND price > 0 AND NOT (isnan(price) OR CAST(price AS VARCHAR) IN ('nan', '-nan'))
 ), dedup AS (
     SELECT min(row_order) AS row_order, invoice, stock_code, description, quantity,
            invoice_date, price, customer_id, country
@@ -258,7 +258,8 @@ WITH ruled AS (
                    WHEN description IS NULL THEN 'missing_description'
                    WHEN country IS NULL THEN 'missing_country'
                    WHEN quantity IS NULL OR quantity <= 0 THEN 'bad_quantity'
-                   WHEN price IS NULL OR isnan(price) OR price <= 0 THEN 'bad_price' END AS rule
+                   WHEN price IS NULL OR isnan(price) OR CAST(price AS VARCHAR) IN ('nan', '-nan') OR price <= 0
+                        THEN 'bad_price' END AS rule
     FROM invoice_lines
 ), outcomes AS (
     SELECT row_order, coalesce(rule, CASE WHEN row_order > min(row_order) OVER (
