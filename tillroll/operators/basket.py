@@ -13,6 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.ranking import broadcast_if_small
 from tillroll.session import cut_lineage
 
 DEFAULT_MIN_SUPPORT = 0.015
@@ -77,24 +78,35 @@ def frequent_itemsets(basket_table: DataFrame, min_support: float = DEFAULT_MIN_
 def association_rules(itemsets: DataFrame, n: int, min_lift: float = 1.0) -> DataFrame:
     """Every split A -> C of every frequent set of two or more items, with lift >= ``min_lift``.
 
-    Splits are enumerated as bit masks over the sorted set; the counts of A
-    and C (frequent, as subsets of a frequent set) come from two equi-joins
-    back to the itemsets.  With ``min_lift`` 1 the test uses exact integer
+    Frequent items are coded as integers in code-point order (there are at
+    most mean basket size / min_support of them), so sets become sorted
+    integer arrays.  Splits are enumerated as bit masks over each set; the
+    counts of A and C (frequent, as subsets of a frequent set) come from two
+    equi-joins back to the coded itemsets, broadcast when their row count is
+    within the limit.  With ``min_lift`` 1 the test uses exact integer
     counts: freq(S) * N >= freq(A) * freq(C).
     """
+    spark = itemsets.sparkSession
     if n == 0:
-        return itemsets.sparkSession.createDataFrame([], RULE_SCHEMA)
-    size = F.size("items")
-    splits = (itemsets.where(size >= 2)
-              .select("items", F.col("freq").alias("freq_s"),
-                      F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(items)) - 2"))).alias("_mask")))
+        return spark.createDataFrame([], RULE_SCHEMA)
+    names = sorted(r[0] for r in itemsets.where(F.size("items") == 1)
+                   .select(F.element_at("items", 1)).collect())
+    if len(names) < 2:
+        return spark.createDataFrame([], RULE_SCHEMA)
+    code_of = F.create_map(*[x for i, name in enumerate(names) for x in (F.lit(name), F.lit(i))])
+    name_of = F.array(*[F.lit(name) for name in names])
+    coded = cut_lineage(itemsets.select(F.transform("items", lambda x: code_of[x]).alias("codes"), "freq"))
+    lookup = broadcast_if_small(coded)
+    splits = (coded.where(F.size("codes") >= 2)
+              .select("codes", F.col("freq").alias("freq_s"),
+                      F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(codes)) - 2"))).alias("_mask")))
     splits = splits.select(
         "freq_s",
-        F.expr("filter(items, (x, i) -> (shiftright(_mask, i) & 1) = 1)").alias("antecedent"),
-        F.expr("filter(items, (x, i) -> (shiftright(_mask, i) & 1) = 0)").alias("consequent"))
-    counts_a = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("freq_a"))
-    counts_c = itemsets.select(F.col("items").alias("consequent"), F.col("freq").alias("freq_c"))
-    rules = splits.join(counts_a, "antecedent").join(counts_c, "consequent")
+        F.expr("filter(codes, (x, i) -> (shiftright(_mask, i) & 1) = 1)").alias("a_codes"),
+        F.expr("filter(codes, (x, i) -> (shiftright(_mask, i) & 1) = 0)").alias("c_codes"))
+    counts_a = lookup.select(F.col("codes").alias("a_codes"), F.col("freq").alias("freq_a"))
+    counts_c = lookup.select(F.col("codes").alias("c_codes"), F.col("freq").alias("freq_c"))
+    rules = splits.join(counts_a, "a_codes").join(counts_c, "c_codes")
     big = "decimal(38,0)"
     lhs = F.col("freq_s").cast(big) * F.lit(n).cast(big)
     rhs = F.col("freq_a").cast(big) * F.col("freq_c").cast(big)
@@ -102,8 +114,11 @@ def association_rules(itemsets: DataFrame, n: int, min_lift: float = 1.0) -> Dat
     confidence = F.col("freq_s") / F.col("freq_a")
     lift = confidence / (F.col("freq_c") / n_d)
     keep = lhs >= rhs if min_lift == 1.0 else lift >= min_lift
+
+    def decode(col: str):
+        return F.transform(col, lambda c: F.element_at(name_of, c + 1))
     return (rules.where(keep)
-            .select("antecedent", "consequent",
+            .select(decode("a_codes").alias("antecedent"), decode("c_codes").alias("consequent"),
                     (F.col("freq_s") / n_d).alias("support"),
                     confidence.alias("confidence"), lift.alias("lift")))
 
