@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import money_sum
 from tillroll.functions.dates import weekday_index
 from tillroll.schema import WEEKDAYS
+from tillroll.session import cut_lineage
 
 
 def _ranked_top(grouped: DataFrame, order: list[Column], n: int) -> DataFrame:
@@ -109,7 +110,8 @@ def trend_tables(clean: DataFrame, top_country_n: int = 10, top_product_n: int =
     """The five trend charts from one scan of ``clean``.
 
     A single grouping-sets aggregation (map-side combined) computes every
-    chart's counts; each chart then reads its own slice of that small result.
+    chart's counts; the result, far smaller than the lines, is materialised
+    once and each chart reads its own slice of it.
     """
     keyed = clean.select("country", "invoice", "description",
                          weekday_index(F.col("invoice_date")).alias("day_index"),
@@ -117,8 +119,8 @@ def trend_tables(clean: DataFrame, top_country_n: int = 10, top_product_n: int =
                          F.col("hour").cast("int").alias("hour"))
     cols = ["country", "invoice", "description", "day_index", "month", "hour"]
     sets = list(_TREND_SETS.values())
-    grouped = keyed.groupingSets([[F.col(c) for c in s] for s in sets], *cols).agg(
-        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
+    grouped = cut_lineage(keyed.groupingSets([[F.col(c) for c in s] for s in sets], *cols).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")))
     gids = {}
     for chart, keys in _TREND_SETS.items():
         gids[chart] = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)

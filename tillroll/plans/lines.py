@@ -24,6 +24,17 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_lines(raw_lines(spark, data_dir))
 
 
+def passing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that pass the value rules, repeats not yet removed, with parsed dates.
+
+    Exact repeats share every value, so distinct counts over them equal those
+    over clean lines; reading only these skips the repeat-removal shuffle.
+    """
+    raw = raw_lines(spark, data_dir)
+    require_columns(raw, REQUIRED_LINE_COLUMNS, "invoice lines")
+    return cleaning.parse_dates(raw.where(cleaning.passes_rules()))
+
+
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw lines and write the clean lines table."""
     return write_table(cleaned(spark, data_dir), new_run_folder(spark, "clean_lines"))
@@ -84,7 +95,7 @@ def preprocess_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.top_countries(cleaned(spark, data_dir))
+    return trends.top_countries(passing_lines(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,11 +135,11 @@ def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_invoices_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_invoices_by_country(cleaned(spark, data_dir))
+    return approx.approx_distinct_invoices_by_country(passing_lines(spark, data_dir))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_customers_by_month(cleaned(spark, data_dir))
+    return approx.approx_distinct_customers_by_month(passing_lines(spark, data_dir))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
