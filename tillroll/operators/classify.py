@@ -21,6 +21,8 @@ DEFAULT_THRESHOLD = 500.0
 DEFAULT_SEED = 42
 DEFAULT_TEST_FRACTION = 0.2
 FEATURE_PAIR = ("total_purchase", "invoice_count")
+# Upper bound on the spend bands of the neighbour search (the band edges are a broadcast table).
+MAX_BANDS = 65_536
 
 MODEL_SCHEMA = ("label int, count bigint, prior double, mean_total_purchase double, "
                 "var_total_purchase double, mean_invoice_count double, var_invoice_count double")
@@ -115,13 +117,13 @@ def knn_predict(train: DataFrame, test: DataFrame, k: int = 5, per_band: int = 6
     if n_train == 0:
         return queries.select(F.col("q_id").alias("customer_id"), F.col("q_label").cast("int").alias("label"),
                               F.lit(None).cast("int").alias("prediction"))
-    bands = max(1, n_train // per_band)
+    bands = max(1, min(n_train // per_band, MAX_BANDS))
     probs = [i / bands for i in range(1, bands)]
     edges = tr.agg(F.percentile_approx("tx", probs, 10_000)).first()[0] if probs else []
     splits = [-math.inf] + sorted(set(float(e) for e in (edges or []))) + [math.inf]
     nb = len(splits) - 1
-    lower = F.array(*[F.lit(v) for v in splits[:-1]])
-    upper = F.array(*[F.lit(v) for v in splits[1:]])
+    band_edges = F.broadcast(spark.createDataFrame(
+        [(i, splits[i], splits[i + 1]) for i in range(nb)], "b int, b_lower double, b_upper double"))
     band_of = Bucketizer(splits=splits, inputCol="x", outputCol="band", handleInvalid="keep")
     tr_b = cut_lineage(band_of.transform(tr.withColumn("x", F.col("tx")))
                        .select("t_id", "t_label", "tx", "ty", F.col("band").cast("int").alias("t_band")))
@@ -139,11 +141,14 @@ def knn_predict(train: DataFrame, test: DataFrame, k: int = 5, per_band: int = 6
         order = Window.partitionBy("q_id").orderBy("d", "t_id")
         top = cand.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= need)
         covers_all = (lo == 0) & (hi == nb - 1)
-        reach = F.least(F.col("qx") - F.element_at(lower, lo + 1), F.element_at(upper, hi + 1) - F.col("qx"))
         summary = (top.groupBy("q_id", "q_label", "qx", "qy", "q_band")
                    .agg(F.count(F.lit(1)).alias("_found"), F.max("d").alias("_kth"),
                         F.mode("t_label", True).alias("prediction"), F.min(covers_all).alias("_all"),
-                        F.min(reach).alias("_reach")))
+                        F.min(lo).alias("_lo"), F.max(hi).alias("_hi")))
+        summary = (summary
+                   .join(band_edges.select(F.col("b").alias("_lo"), "b_lower"), "_lo")
+                   .join(band_edges.select(F.col("b").alias("_hi"), "b_upper"), "_hi")
+                   .withColumn("_reach", F.least(F.col("qx") - F.col("b_lower"), F.col("b_upper") - F.col("qx"))))
         summary = cut_lineage(summary.withColumn(
             "_proven", F.col("_all") | ((F.col("_found") >= need) & (F.col("_kth") < F.col("_reach")))))
         proven = summary.where("_proven").select("q_id", "q_label", "prediction")

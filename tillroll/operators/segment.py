@@ -235,6 +235,9 @@ def silhouette_values(assigned: DataFrame, anchors: DataFrame | None = None,
     n = points.count()
     n_anchor = n if anchors is None else anchor_points.count()
     sizes = points.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    if n_anchor <= block:
+        sums = _anchor_sums(points, anchor_points)
+        return _silhouette_from_sums(sums, anchor_points, sizes)
     blocks_all = max(1, -(-n // block))
     blocks_anchor = max(1, -(-n_anchor // block))
     left = anchor_points.withColumn("_lb", F.pmod(F.hash("customer_id"), F.lit(blocks_anchor)))
@@ -245,6 +248,36 @@ def silhouette_values(assigned: DataFrame, anchors: DataFrame | None = None,
     sums = (left_rep.groupBy("_lb", "_rb")
             .cogroup(right_rep.groupBy("_lb", "_rb"))
             .applyInPandas(_block_sums(0), "customer_id long, other int, dist_sum double"))
+    return _silhouette_from_sums(sums, anchor_points, sizes)
+
+
+def _anchor_sums(points: DataFrame, anchor_points: DataFrame) -> DataFrame:
+    """Distance sums from a small set of anchors to every customer, one pass per partition.
+
+    The anchors (at most one block) are shipped to every task; each task
+    emits one partial sum per (anchor, cluster) for its partition.
+    """
+    rows = anchor_points.select("customer_id", "z").collect()
+    ids = np.array([r["customer_id"] for r in rows], dtype="int64")
+    anchor_z = np.array([list(r["z"]) for r in rows], dtype="float64").reshape(len(rows), len(Z_COLUMNS))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict[int, np.ndarray] = {}
+        for batch in batches:
+            if batch.empty:
+                continue
+            z = np.stack(batch["z"].to_numpy())
+            labels = batch["cluster"].to_numpy()
+            d = np.sqrt(((anchor_z[:, None, :] - z[None, :, :]) ** 2).sum(axis=2))
+            for c in np.unique(labels):
+                acc[int(c)] = acc.get(int(c), 0.0) + d[:, labels == c].sum(axis=1)
+        for c, s in acc.items():
+            yield pd.DataFrame({"customer_id": ids, "other": np.full(len(ids), c, dtype="int32"), "dist_sum": s})
+
+    return points.select("cluster", "z").mapInPandas(run, "customer_id long, other int, dist_sum double")
+
+
+def _silhouette_from_sums(sums: DataFrame, anchor_points: DataFrame, sizes: DataFrame) -> DataFrame:
     totals = sums.groupBy("customer_id", "other").agg(F.sum("dist_sum").alias("dist_sum"))
     own = anchor_points.select("customer_id", "cluster")
     joined = (totals.join(own, "customer_id")
