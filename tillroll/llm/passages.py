@@ -111,16 +111,21 @@ def requests(block: Block, at: np.ndarray, key: np.ndarray, keep_first: bool, st
     shared = np.zeros(len(first), bool)
     shared[group[later]] = True
     # Rows that repeat an id ask for themselves, once each.
-    asks = ~later & (new | np.r_[True, doc[1:] != doc[:-1]][:len(doc)])
-    answered = np.sort(at[later | (shared[group] & ~asks)] if keep_first else at[later])
+    asks = np.flatnonzero(~later & (new | np.r_[True, doc[1:] != doc[:-1]][:len(doc)]))
+    # Requests leave in the order of the text, so that a shuffle block repeats ids and compresses well.
+    asks = asks[np.argsort(at[asks])]
+    if keep_first:
+        later = shared[group]
+        later[asks] = False
+    answered = np.sort(at[later])
     breaks = np.flatnonzero(np.r_[True, (np.diff(answered) > step) | (np.diff(block.doc[answered]) > 0)]) if len(answered) else answered
     low, high = answered[breaks], answered[np.r_[breaks[1:], len(answered)] - 1] if len(answered) else answered
     begin, end = np.concatenate([at[asks], low]), np.concatenate([at[asks], high])
     owner = block.doc[begin]
-    state = np.repeat([ASKED, ANSWERED], [asks.sum(), len(low)])
+    state = np.repeat([ASKED, ANSWERED], [len(asks), len(low)])
     if keep_first:
-        state[:asks.sum()] = shared[group[asks]]
-    return pd.DataFrame({"key": np.concatenate([key[asks].view(np.int64), block.row[owner[asks.sum():]]]),
+        state[:len(asks)] = shared[group[asks]]
+    return pd.DataFrame({"key": np.concatenate([key[asks].view(np.int64), block.row[owner[len(asks):]]]),
                          "id": block.id[owner], "row": block.row[owner],
                          "start": block.place[begin], "stop": block.place[end], "state": state})
 
