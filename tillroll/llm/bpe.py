@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import chain
 
 import tiktoken
@@ -22,16 +23,16 @@ from tokenizers import pre_tokenizers
 from tillroll.llm.documents import text_struct
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-# Distinct segments that one task remembers (about 200 bytes each).
-CACHE_SEGMENTS = 1_000_000
+# Distinct segments that one worker process remembers (about 200 bytes each).
+CACHE_SEGMENTS = 1_500_000
 # Longer segments are merged each time they occur.
 CACHED_LENGTH = 64
 # How a byte-level vocabulary cuts a text into words before merging.
 WORD_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Scripts on which two libraries' Unicode tables may differ.
 RARE_LETTERS = re.compile("[^\u0000-\u052f\u2000-\u206f]").search
-# A single word for certain: the split into words has nothing to decide.
-PLAIN_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+").fullmatch
+# One word, perhaps with marks after it: how such a segment splits is plain.
+PLAIN_WORD = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)").fullmatch
 
 
 def read_vocabulary(tokenizer_dir: str | None = None) -> str:
@@ -107,8 +108,9 @@ class Bpe:
 
     def encode_segment(self, segment: str) -> list[int]:
         """The ids of a text without special tokens, word by word."""
-        if PLAIN_WORD(segment):
-            return self.merge(segment.encode())
+        if plain := PLAIN_WORD(segment):
+            word, marks = plain.groups()
+            return self.merge(word.encode()) + self.merge(marks.encode()) if marks else self.merge(word.encode())
         letters = self._letters
         return [i for word, _ in self._split(segment) for i in self.merge(bytes(map(letters.__getitem__, word)))]
 
@@ -167,6 +169,13 @@ class TextEncoder:
         return list(chain.from_iterable(self.parts(text)))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary_json: str) -> tuple[Bpe, TextEncoder]:
+    """The vocabulary and its encoder, which a worker process keeps from task to task."""
+    bpe = Bpe(vocabulary_json)
+    return bpe, TextEncoder(bpe)
+
+
 def fast_encoder(bpe: Bpe) -> Callable[[str], list[int]]:
     """The same ids as ``TextEncoder.ids``, from compiled merging where it applies.
 
@@ -193,8 +202,7 @@ def encode_round_trip(docs: DataFrame, vocabulary_json: str) -> DataFrame:
     vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary_json)
 
     def make():
-        bpe = Bpe(vocabulary.value)
-        encoder = TextEncoder(bpe)
+        bpe, encoder = worker_encoder(vocabulary.value)
         numbers = [str(i) for i in range(len(bpe.token_bytes))]
 
         def digest(text: str | None) -> tuple[int, str, str]:
