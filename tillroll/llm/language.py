@@ -54,33 +54,63 @@ class ContextTrees:
             followers[gram[:-1]] += (count, count > 0)
         # Escape method C: as many escapes as different bytes have followed.
         # A context that a language has never seen is skipped free of charge.
-        weight = {context: total + distinct for context, (total, distinct) in followers.items()}
-        self._escape = {context: np.where(weight[context] > 0, -np.log2(
-            np.where(weight[context] > 0, distinct / np.maximum(weight[context], 1), 1)), 0)
-            for context, (_, distinct) in followers.items()}
-        self._bits: dict[bytes, np.ndarray] = {}
+        escape, self._escapes, self._bits, rows = {}, {}, {}, []
+        for context, (total, distinct) in followers.items():
+            known = total > 0
+            escape[context] = np.where(known, np.log2(np.where(known, (total + distinct) / np.maximum(distinct, 1), 1)), 0)
+            self._escapes[context] = len(rows)
+            rows.append(escape[context])
         unseen = np.full(n, 8.0)
         for gram in sorted(seen, key=len):
-            shorter = self._bits.get(gram[1:], unseen + self._escape.get(b"", 0)) if len(gram) > 1 else unseen + self._escape[b""]
-            count, total = seen[gram], weight[gram[:-1]]
-            coded = -np.log2(np.where(count > 0, count, 1) / np.maximum(total, 1))
-            self._bits[gram] = np.where(count > 0, coded, self._escape[gram[:-1]] + shorter)
-        self._unseen = unseen + self._escape.get(b"", 0)
+            shorter = rows[self._bits[gram[1:]]] if gram[1:] in self._bits else unseen + escape.get(b"", 0)
+            total, distinct = followers[gram[:-1]]
+            coded = np.log2(np.maximum(total + distinct, 1) / np.maximum(seen[gram], 1))
+            self._bits[gram] = len(rows)
+            rows.append(np.where(seen[gram] > 0, coded, escape[gram[:-1]] + shorter))
+        self._unseen = len(rows)
+        self._rows = np.array([*rows, unseen])
+        # Words priced so far, kept by a worker process from task to task.
+        self._places: dict[bytes, int] = {}
+        self._table = np.zeros((1 << 10, n), np.float32)
 
     def word_bits(self, word: bytes) -> np.ndarray:
         """Bits that each language needs for ``word``, which begins with a space."""
-        bits, escape, total = self._bits, self._escape, np.zeros(len(self.languages))
+        bits, escapes, used = self._bits, self._escapes, []
         for end in range(2, len(word) + 1):
             for start in range(max(0, end - MAX_ORDER - 1), end):
-                found = bits.get(word[start:end])
-                if found is not None:
-                    total += found
+                row = bits.get(word[start:end])
+                if row is not None:
+                    used.append(row)
                     break
-                if (cost := escape.get(word[start:end - 1])) is not None:
-                    total += cost
+                if (row := escapes.get(word[start:end - 1])) is not None:
+                    used.append(row)
             else:
-                total += self._unseen - escape.get(b"", 0)
-        return total
+                used.append(self._unseen)
+        return self._rows[used].sum(axis=0)
+
+    def text_bits(self, words: list[bytes]) -> np.ndarray:
+        """Bits that each language needs for all ``words``."""
+        if len(self._places) > CACHE_WORDS:
+            self._places.clear()
+        found, long = list(map(self._places.get, words)), np.zeros(len(self.languages))
+        if None in found:
+            for i, place in enumerate(found):
+                if place is None:
+                    if len(words[i]) > CACHED_LENGTH:
+                        long += self.word_bits(b" " + words[i])
+                    else:
+                        found[i] = self._place(words[i])
+            found = [place for place in found if place is not None]
+        return long + self._table[found].sum(axis=0, dtype=np.float64) if found else long
+
+    def _place(self, word: bytes) -> int:
+        place = self._places.get(word)
+        if place is None:
+            place = self._places[word] = len(self._places)
+            if place == len(self._table):
+                self._table = np.concatenate([self._table, np.zeros_like(self._table)])
+            self._table[place] = self.word_bits(b" " + word)
+        return place
 
 
 def train_trees(docs: DataFrame, train_documents: int = TRAIN_DOCUMENTS) -> ContextTrees:
@@ -126,35 +156,11 @@ def language_of(docs: DataFrame, trees: ContextTrees) -> Column:
 
     def make():
         model = shared.value
-        places: dict[bytes, int] = {}
-        table = np.zeros((1 << 16, len(model.languages)), np.float32)
-
-        def add(word: bytes) -> int:
-            nonlocal table
-            if len(places) == len(table):
-                table = np.concatenate([table, np.zeros_like(table)])
-            place = places[word] = len(places)
-            table[place] = model.word_bits(b" " + word)
-            return place
 
         def predict(text: str | None) -> tuple[str, float]:
             if not text or not model.languages or not LETTER(text):
                 return UNDETERMINED, 0.0
-            words = text.lower().encode("utf-8", "replace").split()
-            if len(places) > CACHE_WORDS:
-                places.clear()
-            bits = np.zeros(len(model.languages))
-            found = list(map(places.get, words))
-            if None in found:
-                for i, place in enumerate(found):
-                    if place is None:
-                        if len(words[i]) > CACHED_LENGTH:
-                            bits += model.word_bits(b" " + words[i])
-                        else:
-                            place = places.get(words[i])
-                            found[i] = add(words[i]) if place is None else place
-                found = [place for place in found if place is not None]
-            bits += table[found].sum(axis=0, dtype=np.float64) if found else 0
+            bits = model.text_bits(text.lower().encode("utf-8", "replace").split())
             best = int(bits.argmin())
             return model.languages[best], float(1 / np.exp2(np.minimum(bits[best] - bits, 0)).sum())
 
