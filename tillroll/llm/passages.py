@@ -32,7 +32,9 @@ BLOCK_WORDS = 1_000_000
 ODD = 0x9E3779B97F4A7C15
 
 ASKED, KNOWN, ANSWERED = 0, 1, 2
-REQUEST = "key long, id long, row long, start int, stop int, state int"
+# ``span`` packs a request's last place beyond the first, its first place and its state,
+# which leaves few bytes to shuffle when the two places are the same.
+REQUEST = "key long, id long, row long, span long"
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -122,12 +124,12 @@ def requests(block: Block, at: np.ndarray, key: np.ndarray, keep_first: bool, st
     low, high = answered[breaks], answered[np.r_[breaks[1:], len(answered)] - 1] if len(answered) else answered
     begin, end = np.concatenate([at[asks], low]), np.concatenate([at[asks], high])
     owner = block.doc[begin]
-    state = np.repeat([ASKED, ANSWERED], [len(asks), len(low)])
+    state = np.repeat(np.array([ASKED, ANSWERED], np.int64), [len(asks), len(low)])
     if keep_first:
         state[:len(asks)] = shared[group[asks]]
     return pd.DataFrame({"key": np.concatenate([key[asks].view(np.int64), block.row[owner[len(asks):]]]),
                          "id": block.id[owner], "row": block.row[owner],
-                         "start": block.place[begin], "stop": block.place[end], "state": state})
+                         "span": (end - begin) << 33 | block.place[begin] << 2 | state})
 
 
 def anchor_requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,19 +174,19 @@ def answers(keep_first: bool):
     """Answer the requests of a partition that is sorted by key and id."""
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in whole_groups(batches, "key"):
-            done = part["state"].to_numpy() == ANSWERED
-            asked = part[~done]
-            key, ids = asked["key"].to_numpy(), asked["id"].to_numpy()
+            packed = part["span"].to_numpy()
+            state, start = packed & 3, packed >> 2 & 0x7FFFFFFF
+            done = state == ANSWERED
+            key, ids = part["key"].to_numpy()[~done], part["id"].to_numpy()[~done]
             new = np.r_[True, key[1:] != key[:-1]][:len(key)]
             group, first = np.cumsum(new) - 1, np.flatnonzero(new)
             yes = ids > ids[first][group]
             if keep_first:
                 shared = np.zeros(len(first), bool)
-                shared[group[yes | (asked["state"].to_numpy() == KNOWN)]] = True
+                shared[group[yes | (state[~done] == KNOWN)]] = True
                 yes = shared[group]
-            found = pd.concat([asked[yes], part[done]])
-            span = found["start"].to_numpy(np.int64) << 32 | found["stop"].to_numpy(np.int64)
-            yield pd.DataFrame({"row": found["row"].to_numpy(), "span": span})
+            done[np.flatnonzero(~done)[yes]] = True
+            yield pd.DataFrame({"row": part["row"].to_numpy()[done], "span": (start << 32 | start + (packed >> 33))[done]})
 
     return answer
 
