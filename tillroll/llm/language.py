@@ -27,7 +27,7 @@ MAX_ORDER = 4
 TRAIN_DOCUMENTS = 1500
 # Contexts seen less often than this are left out of the trees.
 MIN_COUNT = 3
-CACHE_WORDS = 600_000
+CACHE_WORDS = 300_000
 CACHED_LENGTH = 48
 
 
