@@ -88,3 +88,24 @@ def test_confusion_and_report(spark):
     assert rep["1"].precision == 0 and rep["1"].f1 == 0
     assert rep["accuracy"].f1 == 0.5 and rep["accuracy"].precision is None
     assert abs(rep["macro avg"].f1 - 1 / 3) < 1e-12 and rep["weighted avg"].support == 4
+
+
+@pytest.mark.parametrize("n_train", [1, 4, 27, 127])
+def test_few_training_rows_match_brute_force(spark, n_train):
+    rng = random.Random(n_train)
+    rows = [(i, float(rng.randint(0, 50)), rng.randint(1, 9), rng.randint(0, 1), i >= n_train) for i in range(n_train + 10)]
+    split = _split(spark, rows)
+    got = {r.customer_id: r.prediction for r in classify.knn_predict(split.where("not is_test"), split.where("is_test")).collect()}
+    for i, x, y, _, is_test in rows:
+        if is_test:
+            near = sorted((math.hypot(x - a, y - b), j, label) for j, a, b, label, test in rows if not test)[:5]
+            votes = [label for *_, label in near]
+            assert got[i] == max((0, 1), key=lambda v: (votes.count(v), -v))
+
+
+def test_naive_bayes_with_constant_features(spark):
+    split = _split(spark, [(1, 5.0, 2, 1, False), (2, 5.0, 2, 1, False), (3, 5.0, 2, 0, False), (4, 9.0, 1, 0, True)])
+    model = classify.gaussian_nb_fit(split.where("not is_test")).collect()
+    assert classify.gaussian_nb_predict(split.where("is_test"), model).first().prediction == 1
+    model = classify.gaussian_nb_fit(split.where("customer_id = 3")).collect()
+    assert classify.gaussian_nb_predict(split.where("is_test"), model).first().prediction == 0

@@ -80,6 +80,8 @@ def gaussian_nb_predict(test: DataFrame, model_rows: list, features=FEATURE_PAIR
         score = F.lit(math.log(row["prior"]))
         for f in features:
             var = row[f"var_{f}"]
+            if not var:  # every training row has the same value, which tells no label from another
+                continue
             diff = F.col(f).cast("double") - F.lit(row[f"mean_{f}"])
             score = score + F.lit(-0.5 * math.log(2 * math.pi * var)) - diff * diff / F.lit(2 * var)
         scored.append(F.struct(score.alias("s"), F.lit(-row["label"]).alias("neg")))
@@ -124,10 +126,15 @@ def knn_predict(train: DataFrame, test: DataFrame, k: int = 5, per_band: int = 6
     nb = len(splits) - 1
     band_edges = F.broadcast(spark.createDataFrame(
         [(i, splits[i], splits[i + 1]) for i in range(nb)], "b int, b_lower double, b_upper double"))
-    band_of = Bucketizer(splits=splits, inputCol="x", outputCol="band", handleInvalid="keep")
-    tr_b = cut_lineage(band_of.transform(tr.withColumn("x", F.col("tx")))
+
+    def banded(points: DataFrame, x: str) -> DataFrame:
+        if nb == 1:
+            return points.withColumn("band", F.lit(0))
+        return Bucketizer(splits=splits, inputCol=x, outputCol="band", handleInvalid="keep").transform(points)
+
+    tr_b = cut_lineage(banded(tr, "tx")
                        .select("t_id", "t_label", "tx", "ty", F.col("band").cast("int").alias("t_band")))
-    pending = cut_lineage(band_of.transform(queries.withColumn("x", F.col("qx")))
+    pending = cut_lineage(banded(queries, "qx")
                           .select("q_id", "q_label", "qx", "qy", F.col("band").cast("int").alias("q_band")))
     need = min(k, n_train)
     done = None

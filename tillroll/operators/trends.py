@@ -128,8 +128,7 @@ def trend_tables(clean: DataFrame, top_country_n: int = 10, top_product_n: int =
     def part(chart: str) -> DataFrame:
         return grouped.where(F.col("gid") == gids[chart])
 
-    country = (part("country").where(F.col("invoice").isNotNull())
-               .groupBy("country").agg(F.count(F.lit(1)).alias("invoice_count")))
+    country = part("country").groupBy("country").agg(F.count("invoice").alias("invoice_count"))
     country = _ranked_top(country, [F.desc("invoice_count"), F.asc("country")], top_country_n)
     product = _ranked_top(part("product").select("description", F.col("n").alias("line_count")),
                           [F.desc("line_count"), F.asc("description")], top_product_n)

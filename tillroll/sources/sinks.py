@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.tables import read_if_written
+
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and return the written table."""
@@ -57,9 +59,8 @@ def publish_dataset(spark: SparkSession, root: str, tables: dict[str, DataFrame]
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    try:
-        markers = spark.read.parquet(f"{root}/_current")
-    except Exception:  # no marker folder yet: nothing published
+    markers = read_if_written(spark, f"{root}/_current")
+    if markers is None:
         return None
     row = markers.agg(F.max("version")).first()
     return row[0] if row else None

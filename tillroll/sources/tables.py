@@ -7,8 +7,12 @@ line), ``recommend_requests.parquet`` (products a shopper holds) and
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+# What Spark reports for a folder that is missing or holds no finished file.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -18,6 +22,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet.
+
+    Any other failure is raised: taking it for an empty table would lose state.
+    """
+    reader = spark.read.option("basePath", base_path) if base_path else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() in NOTHING_WRITTEN:
+            return None
+        raise
+
+
 def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
 
