@@ -96,3 +96,11 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     a = customers.customer_features(clean.clean_lines(raw)).orderBy("customer_id").collect()
     b = customers.customer_features(clean.clean_lines(raw.repartition(13))).orderBy("customer_id").collect()
     assert a == b
+
+
+def test_catalog_and_countries_without_invoices(spark):
+    rows = clean.clean_lines(golden(spark)).where("country <> 'Brazil' or invoice is null")
+    no_invoice = rows.withColumn("invoice", F.when(F.col("country") != "France", F.col("invoice")))
+    countries = {r.country: r.invoice_count for r in trends.trend_tables(no_invoice)["country"].collect()}
+    assert countries == {"Norway": 2, "France": 0}
+    assert {r.description for r in trends.product_catalog(rows).collect()} == {"TEA CUP", "SAUCER", "LAMP", "VASE"}

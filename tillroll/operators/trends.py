@@ -32,6 +32,11 @@ def top_countries(clean: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("rank", "country", "invoice_count")
 
 
+def product_catalog(clean: DataFrame) -> DataFrame:
+    """Every distinct product name, compared exactly."""
+    return clean.select("description").distinct()
+
+
 def top_products(clean: DataFrame, n: int = 20) -> DataFrame:
     counts = clean.groupBy("description").agg(F.count(F.lit(1)).alias("line_count"))
     ranked = _ranked_top(counts, [F.desc("line_count"), F.asc("description")], n)

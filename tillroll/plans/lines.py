@@ -98,6 +98,11 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.top_countries(passing_lines(spark, data_dir))
 
 
+def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product names that recommendations can draw on."""
+    return trends.product_catalog(cleaning.clean_lines_uncoded(read_invoice_lines(spark, data_dir)))
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.top_products(cleaned(spark, data_dir))
 
