@@ -129,14 +129,42 @@ def strong_rules(rules: DataFrame, min_confidence: float = DEFAULT_MIN_CONFIDENC
     return rules.where((F.col("confidence") > min_confidence) & (F.col("lift") > min_lift))
 
 
+def rules_of_baskets(basket_table: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT,
+                     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+                     min_lift: float = DEFAULT_MIN_LIFT) -> DataFrame:
+    """Frequent itemsets and strong rules of baskets; empty when nothing is frequent."""
+    sets, n = frequent_itemsets(basket_table, min_support)
+    return strong_rules(association_rules(cut_lineage(sets), n), min_confidence, min_lift)
+
+
 def mine_rules(lines: DataFrame, item: Column | str = "description",
                min_support: float = DEFAULT_MIN_SUPPORT,
                min_confidence: float = DEFAULT_MIN_CONFIDENCE,
                min_lift: float = DEFAULT_MIN_LIFT) -> DataFrame:
-    """Baskets, frequent itemsets and strong rules from invoice lines; empty when nothing is frequent."""
-    sets, n = frequent_itemsets(baskets(lines, item), min_support)
+    """Strong rules from invoice lines."""
+    return rules_of_baskets(baskets(lines, item), min_support, min_confidence, min_lift)
+
+
+def support_sweep(basket_table: DataFrame, supports: tuple[float, ...]) -> DataFrame:
+    """Itemsets, largest itemset and strong rules for each minimum support.
+
+    Mines once, at the lowest support: a higher one keeps exactly the sets and
+    rules whose own support reaches it.
+    """
+    sets, n = frequent_itemsets(basket_table, min(supports))
     sets = cut_lineage(sets)
-    return strong_rules(association_rules(sets, n), min_confidence, min_lift)
+    rules = strong_rules(association_rules(sets, n))
+    levels = F.explode(F.filter(F.array(*[F.lit(float(s)) for s in supports]), lambda s: F.col("support") >= s))
+    # Many sets and rules share a support, so counts per support leave few rows to spread over the levels.
+    by_set = (sets.groupBy("support").agg(F.count(F.lit(1)).alias("n"), F.max(F.size("items")).alias("largest"))
+              .select(levels.alias("min_support"), "n", "largest").groupBy("min_support")
+              .agg(F.sum("n").alias("itemset_count"), F.max("largest").alias("largest_itemset")))
+    by_rule = (rules.groupBy("support").agg(F.count(F.lit(1)).alias("n"))
+               .select(levels.alias("min_support"), "n").groupBy("min_support").agg(F.sum("n").alias("rule_count")))
+    asked = basket_table.sparkSession.createDataFrame([(float(s),) for s in supports], "min_support double")
+    return (asked.join(by_set, "min_support", "left").join(by_rule, "min_support", "left")
+            .select("min_support", *[F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in
+                                     (("itemset_count", "bigint"), ("largest_itemset", "int"), ("rule_count", "bigint"))]))
 
 
 def rule_records(rules: DataFrame, places: int = 4) -> DataFrame:

@@ -21,8 +21,8 @@ DEFAULT_THRESHOLD = 500.0
 DEFAULT_SEED = 42
 DEFAULT_TEST_FRACTION = 0.2
 FEATURE_PAIR = ("total_purchase", "invoice_count")
-# Upper bound on the spend bands of the neighbour search (the band edges are a broadcast table).
-MAX_BANDS = 65_536
+# Ranges in which the neighbour search sorts its points; each is sorted by one task, which can spill.
+SORT_RANGES = 1024
 
 MODEL_SCHEMA = ("label int, count bigint, prior double, mean_total_purchase double, "
                 "var_total_purchase double, mean_invoice_count double, var_invoice_count double")
@@ -39,12 +39,16 @@ def test_size(n: int, fraction: float = DEFAULT_TEST_FRACTION) -> int:
 
 def train_test_split(features: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                      seed: int = DEFAULT_SEED, fraction: float = DEFAULT_TEST_FRACTION) -> DataFrame:
-    """Label customers and mark the first ceil(fraction * n) by MD5 of 'seed:id' as the test set.
+    """Label customers by their spend and split them (see ``split_labelled``)."""
+    return split_labelled(label_high_value(features, threshold), seed, fraction)
+
+
+def split_labelled(labelled: DataFrame, seed: int = DEFAULT_SEED, fraction: float = DEFAULT_TEST_FRACTION) -> DataFrame:
+    """Mark the first ceil(fraction * n) customers by MD5 of 'seed:id' as the test set.
 
     The order position is computed in hash-prefix buckets (uniform in size),
     so no task ranks more than its bucket.
     """
-    labelled = label_high_value(features, threshold)
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("customer_id").cast("string")))
     keyed = labelled.withColumn("_digest", digest)
     n = keyed.count()
@@ -98,15 +102,15 @@ def knn_predict(train: DataFrame, test: DataFrame, k: int = 5, per_band: int = 6
                 features=FEATURE_PAIR) -> DataFrame:
     """Vote of the ``k`` nearest training rows (distance, then smaller id); the lowest label on a tie.
 
-    Exact search without comparing every pair: training points are cut into
-    bands of the first feature at its quantiles; a test point compares
-    against the bands around its own and accepts the result once its k-th
-    distance is within the distance to the searched bands' edges.  Points
-    not yet proven are searched again with a band window twice as wide.
-    Training points sharing a location are reduced to their k smallest ids
-    first, so a crowded location cannot overload one task.
+    Exact search without comparing every pair: all points are sorted by the
+    first feature and cut into bands of ``per_band`` points, so a band never
+    grows with the data; a test point compares against the bands around its
+    own and accepts the result once its k-th distance is below the distance
+    to the nearest band left out.  Points not yet proven are searched again
+    with a band window more than twice as wide.  Training points sharing a
+    location are reduced to their k smallest ids first, so a crowded location
+    cannot overload one task.
     """
-    spark = train.sparkSession
     fx, fy = features
     tr = train.select(F.col("customer_id").alias("t_id"), F.col("label").alias("t_label"),
                       F.col(fx).cast("double").alias("tx"), F.col(fy).cast("double").alias("ty"))
@@ -119,23 +123,22 @@ def knn_predict(train: DataFrame, test: DataFrame, k: int = 5, per_band: int = 6
     if n_train == 0:
         return queries.select(F.col("q_id").alias("customer_id"), F.col("q_label").cast("int").alias("label"),
                               F.lit(None).cast("int").alias("prediction"))
-    bands = max(1, min(n_train // per_band, MAX_BANDS))
-    probs = [i / bands for i in range(1, bands)]
-    edges = tr.agg(F.percentile_approx("tx", probs, 10_000)).first()[0] if probs else []
-    splits = [-math.inf] + sorted(set(float(e) for e in (edges or []))) + [math.inf]
-    nb = len(splits) - 1
-    band_edges = F.broadcast(spark.createDataFrame(
-        [(i, splits[i], splits[i + 1]) for i in range(nb)], "b int, b_lower double, b_upper double"))
-
-    def banded(points: DataFrame, x: str) -> DataFrame:
-        if nb == 1:
-            return points.withColumn("band", F.lit(0))
-        return Bucketizer(splits=splits, inputCol=x, outputCol="band", handleInvalid="keep").transform(points)
-
-    tr_b = cut_lineage(banded(tr, "tx")
-                       .select("t_id", "t_label", "tx", "ty", F.col("band").cast("int").alias("t_band")))
-    pending = cut_lineage(banded(queries, "qx")
-                          .select("q_id", "q_label", "qx", "qy", F.col("band").cast("int").alias("q_band")))
+    points = tr.select("t_id", "t_label", "tx", "ty", F.lit(False).alias("is_query")).union(
+        queries.select("q_id", "q_label", "qx", "qy", F.lit(True)))
+    ranges = min(n_train // per_band, SORT_RANGES)
+    edges = tr.agg(F.percentile_approx("tx", [i / ranges for i in range(1, ranges)], 10_000)).first()[0] if ranges > 1 else []
+    splits = [-math.inf, *sorted(set(edges)), math.inf]
+    if len(splits) > 2:
+        points = Bucketizer(splits=splits, inputCol="tx", outputCol="_range", handleInvalid="keep").transform(points)
+    else:
+        points = points.withColumn("_range", F.lit(0.0))
+    order = [F.col("tx"), F.col("is_query"), F.col("t_id")]
+    placed = cut_lineage(ordered_positions(points, order, F.col("_range"))
+                         .withColumn("t_band", F.floor(F.col("position") / per_band)).drop("_range", "position"))
+    tr_b = placed.where("not is_query").drop("is_query")
+    pending = placed.where("is_query").toDF("q_id", "q_label", "qx", "qy", "is_query", "q_band").drop("is_query")
+    band_edges = cut_lineage(placed.groupBy("t_band").agg(F.min("tx").alias("b_first"), F.max("tx").alias("b_last")))
+    nb = band_edges.count()
     need = min(k, n_train)
     done = None
     radius_bands = 1
@@ -152,10 +155,11 @@ def knn_predict(train: DataFrame, test: DataFrame, k: int = 5, per_band: int = 6
                    .agg(F.count(F.lit(1)).alias("_found"), F.max("d").alias("_kth"),
                         F.mode("t_label", True).alias("prediction"), F.min(covers_all).alias("_all"),
                         F.min(lo).alias("_lo"), F.max(hi).alias("_hi")))
+        # The nearest points left out end the band below the window and begin the band above it.
         summary = (summary
-                   .join(band_edges.select(F.col("b").alias("_lo"), "b_lower"), "_lo")
-                   .join(band_edges.select(F.col("b").alias("_hi"), "b_upper"), "_hi")
-                   .withColumn("_reach", F.least(F.col("qx") - F.col("b_lower"), F.col("b_upper") - F.col("qx"))))
+                   .join(band_edges.select((F.col("t_band") + 1).alias("_lo"), "b_last"), "_lo", "left")
+                   .join(band_edges.select((F.col("t_band") - 1).alias("_hi"), "b_first"), "_hi", "left")
+                   .withColumn("_reach", F.least(F.col("qx") - F.col("b_last"), F.col("b_first") - F.col("qx"))))
         summary = cut_lineage(summary.withColumn(
             "_proven", F.col("_all") | ((F.col("_found") >= need) & (F.col("_kth") < F.col("_reach")))))
         proven = summary.where("_proven").select("q_id", "q_label", "prediction")

@@ -28,13 +28,20 @@ MAX_ROUNDS = 300
 SILHOUETTE_BLOCK = 2048
 
 
-def standardize(features: DataFrame, columns=FEATURES) -> DataFrame:
-    """z = (x - mean) / population sd per feature; 0 where the sd is 0."""
+def feature_scale(features: DataFrame, columns=FEATURES) -> dict[str, tuple[float | None, float | None]]:
+    """Mean and population standard deviation of each feature."""
     stats = features.agg(*[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in columns],
                          *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in columns]).first()
+    return {c: (stats[f"m_{c}"], stats[f"s_{c}"]) for c in columns}
+
+
+def standardize(features: DataFrame, scale: dict[str, tuple[float | None, float | None]] | None = None) -> DataFrame:
+    """z = (x - mean) / population sd per feature; 0 where the sd is 0.
+
+    ``scale`` holds means and deviations of an earlier period; without it they come from ``features``.
+    """
     cols = [F.col("customer_id")]
-    for c in columns:
-        mean, sd = stats[f"m_{c}"], stats[f"s_{c}"]
+    for c, (mean, sd) in (scale or feature_scale(features)).items():
         if not sd:
             cols.append(F.lit(0.0).alias(f"z_{c}"))
         else:
@@ -145,6 +152,19 @@ def centers_table(spark, centers: list[list[float]]) -> DataFrame:
     return spark.createDataFrame([(i, *map(float, c)) for i, c in enumerate(centers)], schema)
 
 
+def scale_table(spark, scale: dict[str, tuple[float | None, float | None]]) -> DataFrame:
+    return spark.createDataFrame([(f, *values) for f, values in scale.items()], "feature string, mean double, deviation double")
+
+
+def place_customers(features: DataFrame, scale: DataFrame, centers: DataFrame) -> DataFrame:
+    """Put customers into the stored segments that ``scale_table`` and ``centers_table`` describe."""
+    stored = {r["feature"]: (r["mean"], r["deviation"]) for r in scale.collect()}
+    points = [[r[c] for c in CENTER_COLUMNS] for r in centers.orderBy("cluster").collect()]
+    cluster = nearest_center(points) if points else F.lit(None).cast("int")
+    return (standardize(features, {f: stored[f] for f in FEATURES})
+            .select("customer_id", cluster.alias("cluster")))
+
+
 def with_features(assigned: DataFrame, features: DataFrame) -> DataFrame:
     return features.join(assigned.select("customer_id", "cluster"), "customer_id")
 

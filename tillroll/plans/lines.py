@@ -24,6 +24,11 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_lines(raw_lines(spark, data_dir))
 
 
+def uncoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines without country codes, which cost a scan of their own."""
+    return cleaning.clean_lines_uncoded(raw_lines(spark, data_dir))
+
+
 def passing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that pass the value rules, repeats not yet removed, with parsed dates.
 
@@ -73,67 +78,75 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(features, new_run_folder(spark, "customer_features"))
 
 
-def preprocess_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate raw lines, then publish clean lines and customer features as the current dataset.
+def publish_clean_lines(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Clean ``raw`` and publish clean lines and customer features as the current dataset.
 
     The required columns are checked before any work.  Both tables go into a
     new version folder; marking it current replaces the earlier dataset as a
     whole, and a run that stops part-way leaves the earlier one in place.
     """
-    raw = raw_lines(spark, data_dir)
     require_columns(raw, REQUIRED_LINE_COLUMNS, "invoice lines")
-    root = f"{work_root(spark)}/dataset"
-    version = new_version()
-    clean_path = version_path(root, version, "clean_lines")
-    written = write_table(cleaning.clean_lines(raw), clean_path)
-    features_path = version_path(root, version, "customer_features")
-    write_table(customers.customer_features(written), features_path)
+    root, version = f"{work_root(spark)}/dataset", new_version()
+    written = write_table(cleaning.clean_lines(raw), version_path(root, version, "clean_lines"))
+    write_table(customers.customer_features(written), version_path(root, version, "customer_features"))
     commit_version(spark, root, version, ["clean_lines", "customer_features"])
+    return written
+
+
+def preprocess_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the current dataset by the clean lines of the export; return its row counts."""
+    publish_clean_lines(spark, raw_lines(spark, data_dir))
+    root = f"{work_root(spark)}/dataset"
     current = {name: read_current(spark, root, name).count()
                for name in ("clean_lines", "customer_features")}
     return spark.createDataFrame(list(current.items()), "table string, row_count bigint")
 
 
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per customer and month with its running total."""
+    return customers.lifetime_value(uncoded(spark, data_dir))
+
+
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.top_countries(passing_lines(spark, data_dir))
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product names that recommendations can draw on."""
-    return trends.product_catalog(cleaning.clean_lines_uncoded(read_invoice_lines(spark, data_dir)))
+    return trends.product_catalog(uncoded(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.top_products(cleaned(spark, data_dir))
+    return trends.top_products(uncoded(spark, data_dir))
 
 
 def lines_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.lines_by_weekday(cleaned(spark, data_dir))
+    return trends.lines_by_weekday(uncoded(spark, data_dir))
 
 
 def lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.lines_by_month(cleaned(spark, data_dir))
+    return trends.lines_by_month(uncoded(spark, data_dir))
 
 
 def lines_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.lines_by_hour(cleaned(spark, data_dir))
+    return trends.lines_by_hour(uncoded(spark, data_dir))
 
 
 def weekday_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.weekday_hour_counts(cleaned(spark, data_dir))
+    return trends.weekday_hour_counts(uncoded(spark, data_dir))
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.top_products_by_country(cleaned(spark, data_dir))
+    return trends.top_products_by_country(uncoded(spark, data_dir))
 
 
 def monthly_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.monthly_sales_by_country(cleaned(spark, data_dir))
+    return trends.monthly_sales_by_country(uncoded(spark, data_dir))
 
 
 def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five trend charts from one pass; each chart's table is written for dashboards."""
-    tables = trends.trend_tables(cleaned(spark, data_dir))
+    tables = trends.trend_tables(uncoded(spark, data_dir))
     folder = new_run_folder(spark, "trend_report")
     written = {chart: write_table(df, f"{folder}/{chart}") for chart, df in tables.items()}
     return trends.trend_report_rows(written)
@@ -148,7 +161,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> Da
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.heavy_hitter_products(cleaned(spark, data_dir))
+    return approx.heavy_hitter_products(uncoded(spark, data_dir))
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

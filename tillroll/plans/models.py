@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import classify, customers, segment
 from tillroll.operators.clean import country_dictionary
-from tillroll.plans.lines import cleaned
+from tillroll.plans.lines import cleaned, uncoded
 from tillroll.session import cut_lineage, new_run_folder
 from tillroll.sources.sinks import json_records, write_json_lines, write_table
 
 SWEEP_KS = tuple(range(2, 10))
+# First moment of the later period in forecasts and segment comparisons.
+PERIOD_CUTOFF = "2025-01-01 00:00:00"
 
 
 def features_of_lines(clean: DataFrame) -> DataFrame:
@@ -68,6 +70,21 @@ def evaluate_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_naive_bayes_split(spark, train_test_split(spark, data_dir))
 
 
+def forecast_high_value(spark: SparkSession, data_dir: str, cutoff: str = PERIOD_CUTOFF) -> DataFrame:
+    """Predict from each customer's history before ``cutoff`` whether it spends much afterwards.
+
+    The classification report is written beside the predictions.
+    """
+    split = cut_lineage(classify.split_labelled(customers.spend_before_and_after(uncoded(spark, data_dir), cutoff)))
+    _, predicted = _nb(split)
+    folder = new_run_folder(spark, "forecast_high_value")
+    table = write_table(split.where("is_test").drop("is_test").join(predicted.drop("label"), "customer_id")
+                        .select("customer_id", "total_purchase", "invoice_count", "label", "prediction"),
+                        f"{folder}/predictions")
+    write_table(classify.classification_report(classify.confusion_matrix(table)), f"{folder}/report")
+    return table
+
+
 def _knn(split: DataFrame, k: int = 5) -> DataFrame:
     return classify.knn_predict(split.where(~F.col("is_test")), split.where("is_test"), k)
 
@@ -189,6 +206,27 @@ def segment_customers(spark: SparkSession, data_dir: str, k: int = segment.DEFAU
     return table
 
 
+def segment_migration(spark: SparkSession, data_dir: str, cutoff: str = PERIOD_CUTOFF) -> DataFrame:
+    """Each customer's segment before and after ``cutoff``, by the segments of the earlier period.
+
+    Means, deviations and centres are written, and later customers are placed
+    from those tables, as any further period can be.
+    """
+    dated = cut_lineage(cleaned(spark, data_dir).where("invoice_date is not null"))
+    early = F.col("invoice_date") < F.lit(cutoff).cast("timestamp_ntz")
+    old, new = features_of_lines(dated.where(early)), features_of_lines(dated.where(~early))
+    scale = segment.feature_scale(old)
+    assigned, centers = segment.kmeans_fixed_start(segment.standardize(old, scale)) if old.count() else (None, [])
+    folder = new_run_folder(spark, "segment_migration")
+    scale_table = write_table(segment.scale_table(spark, scale), f"{folder}/scale")
+    center_table = write_table(segment.centers_table(spark, centers), f"{folder}/centers")
+    after = segment.place_customers(new, scale_table, center_table).withColumnRenamed("cluster", "new_cluster")
+    if assigned is None:
+        return after.select("customer_id", F.lit(None).cast("int").alias("old_cluster"), "new_cluster")
+    before = assigned.select("customer_id", F.col("cluster").alias("old_cluster"))
+    return before.join(after, "customer_id", "full").select("customer_id", "old_cluster", "new_cluster")
+
+
 def _sweep(spark: SparkSession, data_dir: str, fixed: bool, ks=SWEEP_KS) -> DataFrame:
     z = cut_lineage(segment.standardize(features(spark, data_dir)))
     n = z.count()

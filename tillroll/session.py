@@ -57,10 +57,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder under which jobs write their tables."""
+    """Shared folder under which jobs write their tables, the same for every session of a cluster."""
     configured = spark.conf.get("tillroll.work.dir", None)
     if configured:
         return configured.rstrip("/")
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        return shared.rstrip("/") + "/tillroll"
     return ensure_checkpoint_dir(spark).rstrip("/") + "/tillroll"
 
 
