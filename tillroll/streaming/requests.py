@@ -20,14 +20,14 @@ def stream_recommendations(spark: SparkSession, source_dir: str, schema: StructT
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     requests = reader.parquet(source_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.is_committed(spark, batch_id):
+    def handle(arrived: DataFrame, batch_id: int) -> None:
+        batch = log.begin(spark, batch_id)
+        if batch is None:
             return
-        batch = cut_lineage(batch)
-        attempt = log.new_attempt()
-        log.write(rejected_requests(batch), "rejected_requests", batch_id, attempt)
-        log.write(recommend_products(batch, rules), "recommendations", batch_id, attempt)
-        log.commit(spark, batch_id, attempt)
+        arrived = cut_lineage(arrived)
+        log.write(rejected_requests(arrived), "rejected_requests", batch)
+        log.write(recommend_products(arrived, rules), "recommendations", batch)
+        log.commit(spark, batch)
 
     query = (requests.writeStream.option("checkpointLocation", f"{state_root}/_checkpoints/requests")
              .foreachBatch(handle).trigger(availableNow=True).start())
