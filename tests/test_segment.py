@@ -1,7 +1,10 @@
+import json
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from tillroll.operators import segment
+from tillroll.plans.models import k_sweep_fixed_start, segment_records, standardized_features
 from tillroll.schema import FEATURES
 
 
@@ -87,10 +90,52 @@ def test_box_statistics(spark):
     assert (r.lower_whisker, r.upper_whisker, r.outlier_count, r.n) == (1.0, 5.0, 1, 6)
 
 
-def test_approx_silhouette_reports_anchors(spark):
-    assigned = _z(spark, [0, 1, 4, 6, 7, 9, 12, 13], [0, 0, 1, 1, 1, 2, 2, 2])
-    exact = segment.silhouette_values(assigned).agg(F.avg("silhouette")).first()[0]
-    est = segment.approx_silhouette(assigned, anchors=100).first()
-    assert est.anchor_count == est.customer_count == 8 and abs(est.silhouette_estimate - exact) < 1e-12
-    sampled = segment.approx_silhouette(assigned, anchors=4).first()
-    assert 0 < sampled.anchor_count < 8
+def test_sampled_silhouette_is_close_to_the_exact_one(spark):
+    rng = np.random.default_rng(3)
+    labels = np.arange(1500) % 3
+    pts = rng.normal(size=(1500, 6)) + 2 * labels[:, None]
+    assigned = spark.createDataFrame([(i, *map(float, p), int(c)) for i, (p, c) in enumerate(zip(pts, labels))],
+                                     "customer_id bigint, " + ", ".join(f"{c} double" for c in segment.Z_COLUMNS)
+                                     + ", cluster int")
+    exact = segment.silhouette_values(assigned, block=600).agg(F.avg("silhouette")).first()[0]
+    every = segment.approx_silhouette(assigned, anchors=1500).first()
+    assert every.anchor_count == every.customer_count == 1500 and abs(every.silhouette_estimate - exact) < 1e-9
+    sampled = segment.approx_silhouette(assigned, anchors=700).first()
+    assert 0 < sampled.anchor_count < 1500 and abs(sampled.silhouette_estimate - exact) <= 0.05 * exact
+
+
+def test_mean_silhouettes_of_several_labellings(spark):
+    one = _z(spark, [0, 1, 4, 6], [0, 0, 1, 1])
+    both = one.withColumn("single", F.lit(0)).withColumn("split", F.when(F.col("customer_id") == 1, 0).otherwise(1))
+    means = segment.mean_silhouettes(both, ["cluster", "single", "split"])
+    split = segment.silhouette_values(both.drop("cluster").withColumnRenamed("split", "cluster"))
+    assert abs(means[0] - 0.653734) < 1e-6 and means[1] is None
+    assert abs(means[2] - split.agg(F.avg("silhouette")).first()[0]) < 1e-12
+    assert split.where("cluster = 0").first()["silhouette"] == 0.0
+
+
+def test_segment_reports(spark):
+    """Three customers in two segments, with reports worked out by hand."""
+    segments = spark.createDataFrame(
+        [(1, 10.0, 1, 5, 9, 0, 1, 0), (2, 30.0, 3, 5, 11, 2, 3, 0), (3, 7.0, 2, 4, 8, 6, 1, 1)],
+        "customer_id bigint, total_purchase double, invoice_count bigint, country_code int, most_active_hour int, "
+        "most_active_day int, month_count bigint, cluster int")
+    profile = {r.cluster: r for r in segment.cluster_profiles(segments).collect()}
+    assert (profile[0].customer_count, profile[0].avg_total_purchase, profile[0].avg_most_active_hour,
+            profile[0].avg_month_count, profile[1].avg_invoice_count) == (2, 20.0, 10.0, 2.0, 2.0)
+    assert {tuple(r) for r in segment.cluster_scatter(segments).collect()} == {(1, 10.0, 1, 0), (2, 30.0, 3, 0), (3, 7.0, 2, 1)}
+    assert {tuple(r) for r in segment.cluster_country_counts(segments).collect()} == {(0, 5, 2), (1, 4, 1)}
+    names = spark.createDataFrame([(4, "France", 9), (5, "Norway", 9)], "country_code int, country string, line_count bigint")
+    assert {tuple(r) for r in segment.cluster_top_countries(segments, names).collect()} == {
+        (0, 1, 5, "Norway", 2), (1, 1, 4, "France", 1)}
+    record = json.loads(segment_records(segments).where("customer_id = 3").first()["record"])
+    assert record == {"Customer ID": 3, "TotalPurchase": 7.0, "JumlahTransaksi": 2, "Country_Code": 4,
+                      "MostActiveHour": 8, "MostActiveDay": 6, "MonthCount": 1, "Cluster": 1}
+
+
+def test_sweep_has_a_row_per_k(spark, small_dir):
+    rows = {r.k: r for r in k_sweep_fixed_start(spark, small_dir).collect()}
+    assert sorted(rows) == list(range(2, 10))
+    assigned, centers = segment.kmeans_fixed_start(standardized_features(spark, small_dir), 4)
+    assert abs(rows[4].inertia - segment.inertia(assigned, centers)) < 1e-6
+    assert abs(rows[4].silhouette - segment.silhouette_values(assigned).agg(F.avg("silhouette")).first()[0]) < 1e-9

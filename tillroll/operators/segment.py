@@ -24,8 +24,9 @@ Z_COLUMNS = tuple(f"z_{f}" for f in FEATURES)
 CENTER_COLUMNS = tuple(f"c_{f}" for f in FEATURES)
 DEFAULT_K = 3
 MAX_ROUNDS = 300
-# Customers per block of the exact silhouette; a task holds two blocks.
-SILHOUETTE_BLOCK = 2048
+# Customers per block of the exact silhouette; a task holds two blocks, and distances for some of their rows.
+SILHOUETTE_BLOCK = 4096
+DISTANCE_ROWS = 256
 
 
 def feature_scale(features: DataFrame, columns=FEATURES) -> dict[str, tuple[float | None, float | None]]:
@@ -73,8 +74,16 @@ def lloyd(z: DataFrame, centers: list[list[float]], max_rounds: int = MAX_ROUNDS
     it has none), the centres that produced the last round's assignment, and
     the number of rounds.
     """
+    z = z.select(*zcols).persist()
+    try:
+        return _rounds(z, [list(map(float, c)) for c in centers], max_rounds, zcols)
+    finally:
+        z.unpersist()
+
+
+def _rounds(z: DataFrame, current: list[list[float]], max_rounds: int,
+            zcols) -> tuple[list[list[float]], list[list[float]], int]:
     previous = None
-    current = [list(map(float, c)) for c in centers]
     for round_no in range(1, max_rounds + 1):
         assign = nearest_center(current, zcols)
         aggs = [F.count(F.lit(1)).alias("_n")] + [F.avg(c).alias(c) for c in zcols]
@@ -219,109 +228,101 @@ def cluster_top_countries(segments: DataFrame, dictionary: DataFrame, n: int = 5
             .select("cluster", "rank", "country_code", "country", "customer_count"))
 
 
-def _block_sums(k_clusters: int):
-    """Per point of the left block: distance sums to the right block's points, per cluster."""
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"customer_id": pd.Series([], dtype="int64"),
-                                 "other": pd.Series([], dtype="int32"),
-                                 "dist_sum": pd.Series([], dtype="float64")})
-        a = np.stack(left["z"].to_numpy())
-        b = np.stack(right["r_z"].to_numpy())
-        d = np.sqrt(np.maximum(((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2), 0.0))
-        labels = right["r_cluster"].to_numpy()
-        ids, others, sums = [], [], []
-        for c in np.unique(labels):
-            s = d[:, labels == c].sum(axis=1)
-            ids.append(left["customer_id"].to_numpy())
-            others.append(np.full(len(left), c, dtype="int32"))
-            sums.append(s)
-        return pd.DataFrame({"customer_id": np.concatenate(ids), "other": np.concatenate(others),
-                             "dist_sum": np.concatenate(sums)})
-    return run
+# (labelling, cluster) and its number of customers, for every non-empty cluster.
+Sizes = list[tuple[tuple[int, int], int]]
+
+
+def _sums_to_clusters(from_z: pd.Series, to_z: pd.Series, to_labels: pd.Series, sizes: Sizes) -> np.ndarray:
+    """Distance sums from each left point to the right points of each cluster, a column per entry of ``sizes``."""
+    left, right, labels = (np.stack(column.to_numpy()) for column in (from_z, to_z, to_labels))
+    member = np.stack([labels[:, i] == cluster for (i, cluster), _ in sizes], axis=1).astype("float64")
+    sums = np.empty((len(left), len(sizes)))
+    for start in range(0, len(left), DISTANCE_ROWS):
+        part = left[start:start + DISTANCE_ROWS]
+        squares = np.zeros((len(part), len(right)))
+        for feature in range(left.shape[1]):
+            squares += np.subtract.outer(part[:, feature], right[:, feature]) ** 2
+        sums[start:start + DISTANCE_ROWS] = np.sqrt(squares) @ member
+    return sums
+
+
+def _block_sums(points: DataFrame, sizes: Sizes, block: int) -> DataFrame:
+    """Distance sums between all points, one task per pair of blocks."""
+    blocks = max(1, -(-points.count() // block))
+    own = F.pmod(F.hash("customer_id"), F.lit(blocks))
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = points.select("customer_id", "z", own.alias("_left"), every.alias("_right"))
+    right = points.select("labels", "z", own.alias("_right"), every.alias("_left"))
+
+    def run(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        if a.empty or b.empty:
+            return pd.DataFrame({"customer_id": pd.Series([], dtype="int64"), "sums": pd.Series([], dtype="object")})
+        return pd.DataFrame({"customer_id": a["customer_id"],
+                             "sums": list(_sums_to_clusters(a["z"], b["z"], b["labels"], sizes))})
+
+    return (left.groupBy("_left", "_right").cogroup(right.groupBy("_left", "_right"))
+            .applyInPandas(run, "customer_id long, sums array<double>"))
+
+
+def _anchor_sums(points: DataFrame, anchors: DataFrame, sizes: Sizes) -> DataFrame:
+    """Distance sums from a bounded sample of anchors to all points, in one pass over the points."""
+    sample = points.join(anchors.select("customer_id"), "customer_id").select("customer_id", "z").toPandas()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(sample), len(sizes)))
+        for batch in batches:
+            if len(batch) and len(sample):
+                total += _sums_to_clusters(sample["z"], batch["z"], batch["labels"], sizes)
+        yield pd.DataFrame({"customer_id": sample["customer_id"], "sums": list(total)})
+
+    return points.select("labels", "z").mapInPandas(run, "customer_id long, sums array<double>")
+
+
+def _silhouettes(assigned: DataFrame, labels: list[str], anchors: DataFrame | None, block: int) -> DataFrame:
+    """Per customer, a struct ``s<i>`` of cluster, a, b and silhouette for the i-th label column.
+
+    Each distance is computed once for all label columns.
+    """
+    points = cut_lineage(assigned.select("customer_id", F.array(*labels).alias("labels"), F.array(*Z_COLUMNS).alias("z")))
+    counts = points.select(F.posexplode("labels").alias("i", "cluster")).groupBy("i", "cluster").count().collect()
+    sizes = sorted(((r["i"], r["cluster"]), r["count"]) for r in counts)
+    sums = _block_sums(points, sizes, block) if anchors is None else _anchor_sums(points, anchors, sizes)
+    totals = (sums.groupBy("customer_id").agg(*[F.sum(F.col("sums")[g]).alias(f"_{g}") for g in range(len(sizes))])
+              .join(points.select("customer_id", "labels"), "customer_id"))
+    return totals.select("customer_id", *[_silhouette(i, sizes).alias(f"s{i}") for i in range(len(labels))])
+
+
+def _silhouette(i: int, sizes: Sizes) -> Column:
+    own, nothing = F.col("labels")[i], F.lit(None).cast("double")
+    groups = [(F.col(f"_{g}"), cluster, size) for g, ((run, cluster), size) in enumerate(sizes) if run == i]
+    a = F.coalesce(nothing, *[F.when(own == c, total / (size - 1)) for total, c, size in groups if size > 1])
+    b = F.least(nothing, nothing, *[F.when(own != c, total / size) for total, c, size in groups])
+    defined = a.isNotNull() & b.isNotNull()
+    widest = F.greatest(a, b)
+    return F.struct(own.cast("int").alias("cluster"), F.when(defined, a).alias("a"), F.when(defined, b).alias("b"),
+                    F.when(defined & (widest > 0), (b - a) / widest).otherwise(F.lit(0.0)).alias("silhouette"))
 
 
 def silhouette_values(assigned: DataFrame, anchors: DataFrame | None = None,
                       block: int = SILHOUETTE_BLOCK) -> DataFrame:
     """Silhouette of each customer (or of each anchor customer) against all customers.
 
-    Distances are summed per (customer, other cluster) inside tasks that each
-    hold one block of anchors and one block of customers; pairs are never
-    emitted as rows.  a = mean distance to the rest of the own cluster, b =
-    the smallest mean distance to another non-empty cluster.
-    """
-    points = cut_lineage(assigned.select("customer_id", "cluster", F.array(*Z_COLUMNS).alias("z")))
-    anchor_points = points if anchors is None else points.join(anchors.select("customer_id"), "customer_id")
-    n = points.count()
-    n_anchor = n if anchors is None else anchor_points.count()
-    sizes = points.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    if n_anchor <= block:
-        sums = _anchor_sums(points, anchor_points)
-        return _silhouette_from_sums(sums, anchor_points, sizes)
-    blocks_all = max(1, -(-n // block))
-    blocks_anchor = max(1, -(-n_anchor // block))
-    left = anchor_points.withColumn("_lb", F.pmod(F.hash("customer_id"), F.lit(blocks_anchor)))
-    right = points.select(F.col("cluster").alias("r_cluster"), F.col("z").alias("r_z"),
-                          F.pmod(F.hash("customer_id"), F.lit(blocks_all)).alias("_rb"))
-    left_rep = left.withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(blocks_all - 1))))
-    right_rep = right.withColumn("_lb", F.explode(F.sequence(F.lit(0), F.lit(blocks_anchor - 1))))
-    sums = (left_rep.groupBy("_lb", "_rb")
-            .cogroup(right_rep.groupBy("_lb", "_rb"))
-            .applyInPandas(_block_sums(0), "customer_id long, other int, dist_sum double"))
-    return _silhouette_from_sums(sums, anchor_points, sizes)
-
-
-def _anchor_sums(points: DataFrame, anchor_points: DataFrame) -> DataFrame:
-    """Distance sums from a small set of anchors to every customer, one pass per partition.
-
-    The anchors (at most one block) are shipped to every task; each task
-    emits one partial sum per (anchor, cluster) for its partition.
+    Distances are summed per (customer, cluster) inside tasks; pairs are never
+    emitted as rows.  a = mean distance to the rest of the own cluster, b = the
+    smallest mean distance to another non-empty cluster.  ``anchors`` must be a
+    sample of bounded size: every task holds it.
     """
-    rows = anchor_points.select("customer_id", "z").collect()
-    ids = np.array([r["customer_id"] for r in rows], dtype="int64")
-    anchor_z = np.array([list(r["z"]) for r in rows], dtype="float64").reshape(len(rows), len(Z_COLUMNS))
+    return _silhouettes(assigned, ["cluster"], anchors, block).select("customer_id", "s0.*")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[int, np.ndarray] = {}
-        for batch in batches:
-            if batch.empty:
-                continue
-            z = np.stack(batch["z"].to_numpy())
-            labels = batch["cluster"].to_numpy()
-            d = np.sqrt(((anchor_z[:, None, :] - z[None, :, :]) ** 2).sum(axis=2))
-            for c in np.unique(labels):
-                acc[int(c)] = acc.get(int(c), 0.0) + d[:, labels == c].sum(axis=1)
-        for c, s in acc.items():
-            yield pd.DataFrame({"customer_id": ids, "other": np.full(len(ids), c, dtype="int32"), "dist_sum": s})
-
-    return points.select("cluster", "z").mapInPandas(run, "customer_id long, other int, dist_sum double")
-
-
-def _silhouette_from_sums(sums: DataFrame, anchor_points: DataFrame, sizes: DataFrame) -> DataFrame:
-    totals = sums.groupBy("customer_id", "other").agg(F.sum("dist_sum").alias("dist_sum"))
-    own = anchor_points.select("customer_id", "cluster")
-    joined = (totals.join(own, "customer_id")
-              .join(F.broadcast(sizes.withColumnRenamed("cluster", "other")), "other"))
-    per = (joined.groupBy("customer_id", "cluster")
-           .agg(F.max(F.when(F.col("other") == F.col("cluster"),
-                             F.when(F.col("size") > 1, F.col("dist_sum") / (F.col("size") - 1)))).alias("a"),
-                F.min(F.when(F.col("other") != F.col("cluster"), F.col("dist_sum") / F.col("size"))).alias("b"),
-                F.max(F.when(F.col("other") == F.col("cluster"), F.col("size"))).alias("_own_size")))
-    a, b = F.col("a"), F.col("b")
-    single = F.col("_own_size") <= 1
-    a_out = F.when(single | b.isNull(), F.lit(None).cast("double")).otherwise(a)
-    b_out = F.when(single | b.isNull(), F.lit(None).cast("double")).otherwise(b)
-    m = F.greatest(a, b)
-    sil = F.when(single | b.isNull() | (m == 0), F.lit(0.0)).otherwise((b - a) / m)
-    return per.select("customer_id", F.col("cluster").cast("int").alias("cluster"),
-                      a_out.alias("a"), b_out.alias("b"), sil.alias("silhouette"))
-
-
-def mean_silhouette(assigned: DataFrame) -> float | None:
-    """Mean silhouette over all customers; None when fewer than two clusters have customers."""
-    if assigned.select("cluster").distinct().count() < 2:
-        return None
-    return float(silhouette_values(assigned).agg(F.avg("silhouette")).first()[0])
+
+def mean_silhouettes(assigned: DataFrame, labels: list[str]) -> list[float | None]:
+    """Mean silhouette of each label column; None where fewer than two clusters have customers."""
+    if not labels:
+        return []
+    several = assigned.agg(*[F.min(c) < F.max(c) for c in labels]).first()
+    means = (_silhouettes(assigned, labels, None, SILHOUETTE_BLOCK)
+             .agg(*[F.avg(f"s{i}.silhouette") for i in range(len(labels))]).first())
+    return [mean if two else None for mean, two in zip(means, several)]
 
 
 def approx_silhouette(assigned: DataFrame, anchors: int = 4000, seed: int = 42) -> DataFrame:

@@ -228,19 +228,17 @@ def segment_migration(spark: SparkSession, data_dir: str, cutoff: str = PERIOD_C
 
 
 def _sweep(spark: SparkSession, data_dir: str, fixed: bool, ks=SWEEP_KS) -> DataFrame:
-    z = cut_lineage(segment.standardize(features(spark, data_dir)))
-    n = z.count()
-    rows = []
+    labelled = cut_lineage(segment.standardize(features(spark, data_dir)))
+    n = labelled.count()
+    ks = [k for k in ks if k < n]
+    kmeans = segment.kmeans_fixed_start if fixed else segment.kmeans_seeded
+    inertias = []
     for k in ks:
-        if k >= n:
-            continue
-        if fixed:
-            assigned, centers = segment.kmeans_fixed_start(z, k)
-        else:
-            assigned, centers = segment.kmeans_seeded(z, k)
-        assigned = cut_lineage(assigned)
-        rows.append((k, segment.inertia(assigned, centers), segment.mean_silhouette(assigned)))
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
+        assigned, centers = kmeans(labelled, k)
+        inertias.append(segment.inertia(assigned, centers))
+        labelled = assigned.withColumnRenamed("cluster", f"k{k}")
+    silhouettes = segment.mean_silhouettes(labelled, [f"k{k}" for k in ks])
+    return spark.createDataFrame(list(zip(ks, inertias, silhouettes)), "k int, inertia double, silhouette double")
 
 
 def cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
