@@ -4,7 +4,10 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import LINE_SCHEMA, golden
 from tillroll.operators import clean, customers, trends
+from tillroll.plans.lines import preprocess_dataset
 from tillroll.schema import MissingColumnsError
+from tillroll.session import work_root
+from tillroll.sources.sinks import read_current
 
 
 def test_golden_cleaning_keeps_expected_rows(spark):
@@ -104,3 +107,14 @@ def test_catalog_and_countries_without_invoices(spark):
     countries = {r.country: r.invoice_count for r in trends.trend_tables(no_invoice)["country"].collect()}
     assert countries == {"Norway": 2, "France": 0}
     assert {r.description for r in trends.product_catalog(rows).collect()} == {"TEA CUP", "SAUCER", "LAMP", "VASE"}
+
+
+def test_preprocess_dataset_replaces_the_current_dataset(spark, scratch):
+    raw = golden(spark)
+    for rows in (raw, raw.where("row_order <= 8")):
+        folder = f"{scratch}/export-{rows.count()}"
+        rows.write.parquet(f"{folder}/invoice_lines.parquet")
+        counts = {r.table: r.row_count for r in preprocess_dataset(spark, folder).collect()}
+    assert counts == {"clean_lines": 6, "customer_features": 3}
+    current = read_current(spark, f"{work_root(spark)}/dataset", "clean_lines")
+    assert sorted(r.row_order for r in current.collect()) == [1, 2, 4, 5, 7, 8]
