@@ -78,6 +78,18 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors).count() == 0
 
 
+def test_neighbours_of_outliers_are_all_found(spark):
+    """Tight groups make the radius small; the few vectors far from them still get whole lists."""
+    draw = np.random.default_rng(2)
+    groups = np.repeat(draw.normal(size=(20, 32)), 60, axis=0)
+    values = np.concatenate([groups + draw.normal(scale=0.01, size=groups.shape), draw.normal(size=(6, 32))])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0 or vec_id >= 1200")).toPandas()
+    assert (found.groupby("query_id").size() == 20).all() and found["query_id"].nunique() == 126
+    few = neighbours.nearest_neighbours(vectors.where("vec_id >= 1190"), vectors.where("vec_id >= 1200")).toPandas()
+    assert (few.groupby("query_id").size() == 15).all() and few["query_id"].nunique() == 6
+
+
 def test_pipeline_packs_what_the_stages_keep(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir)
     documents = spark.read.parquet(f"{small_dir}/documents.parquet")

@@ -122,6 +122,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     Rows and queries are dealt into blocks, and each pair of blocks meets in
     one task. The radius is the smallest that reaches ``TARGET_RECALL`` of the
     true neighbours of some queries, which are compared with every vector.
+    Queries far from most vectors may have fewer than ``k`` codes within it;
+    they search again with a radius of all bits, which leaves nothing out.
     """
     spark = vectors.sparkSession
     result = "query_id long, rank int, vec_id long, score double"
@@ -143,7 +145,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     tune = asked.where(draw <= TUNE_QUERIES / n_queries).collect() or asked.limit(TUNE_QUERIES).collect()
     radius = search_radius(rows, codes, np.array([r["vec_id"] for r in tune]), np.array([r["embedding"] for r in tune]), k)
 
-    n_index, n_asked = -(-sizes["n"] // INDEX_BLOCK), -(-n_queries // QUERY_BLOCK)
+    found = cut_lineage(search_blocks(rows, sizes["n"], asked, n_queries, codes, radius, k))
+    few = found.where(F.size("found") < k).select(F.col("query_id").alias("vec_id"))
+    n_few = few.count()
+    if n_few and radius < CODE_BITS:
+        again = search_blocks(rows, sizes["n"], asked.join(few, "vec_id", "left_semi"), n_few, codes, CODE_BITS, k)
+        found = found.where(F.size("found") >= k).union(again)
+    return (found.select("query_id", F.posexplode("found").alias("place", "hit"))
+            .select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", "hit.score"))
+
+
+def search_blocks(rows: DataFrame, n_rows: int, asked: DataFrame, n_queries: int,
+                  codes: BinaryCodes, radius: int, k: int) -> DataFrame:
+    """The best ``k`` hits within ``radius`` bits of each query, in order: ``query_id`` and ``found``."""
+    n_index, n_asked = -(-n_rows // INDEX_BLOCK), -(-n_queries // QUERY_BLOCK)
     block = F.pmod(F.xxhash64("vec_id"), F.lit(n_index))
     asked_block = F.pmod(F.xxhash64("vec_id"), F.lit(n_asked))
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -167,10 +182,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
 
     return (pairs.groupBy("i", "j").applyInPandas(search, "query_id long, found array<struct<score: double, vec_id: long>>")
             .groupBy("query_id").agg(F.flatten(F.collect_list("found")).alias("found"))
-            .select("query_id", F.posexplode(F.slice(F.expr(
+            .select("query_id", F.slice(F.expr(
                 "array_sort(found, (a, b) -> case when a.score > b.score then -1 when a.score < b.score then 1 "
-                "when a.vec_id < b.vec_id then -1 when a.vec_id > b.vec_id then 1 else 0 end)"), 1, k)).alias("place", "hit"))
-            .select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", "hit.score"))
+                "when a.vec_id < b.vec_id then -1 when a.vec_id > b.vec_id then 1 else 0 end)"), 1, k).alias("found")))
 
 
 def search_radius(rows: DataFrame, codes: BinaryCodes, query_ids: np.ndarray, queries: np.ndarray, k: int) -> int:
