@@ -121,6 +121,19 @@ def test_severity_follows_the_labels(spark, small_dir, odd):
     assert toxicity.score_severity(odd, labels.limit(0)).where("toxic").count() == 0
 
 
+def test_toxic_share_does_not_depend_on_the_sample_size(spark):
+    # Made up for the test: "grim" is common in toxic texts, yet most texts that hold it are clean.
+    draw, rows = random.Random(6), []
+    for i in range(3000):
+        toxic = i % 10 == 0
+        words = [draw.choice("abcdefgh") * 3 for _ in range(5)]
+        words += ["grim"] * (draw.random() < (0.6 if toxic else 0.15)) + ["vile"] * (toxic and draw.random() < 0.5)
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    whole, part = (toxicity.score_severity(docs.drop("toxic"), docs.drop("text"), n).where("toxic").count() / 3000 for n in (4000, 200))
+    assert 0.03 < whole < 0.08 and abs(whole - part) < 0.02
+
+
 def test_ordinal_thresholds_keep_their_order():
     rows = [[0]] * 40 + [[1]] * 40 + [[1, 2]] * 40
     weights, cuts = toxicity.fit_cumulative_link(rows, np.repeat([0, 1, 2], 40), 3)

@@ -59,11 +59,14 @@ def blank_model() -> SeverityModel:
     return SeverityModel(tuple({} for _ in range(1 + len(PREFIXES))), np.zeros(0), np.array([20.0, 21.0]))
 
 
-def fit_cumulative_link(rows: list[list[int]], grades: np.ndarray, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+def fit_cumulative_link(rows: list[list[int]], grades: np.ndarray, n_features: int,
+                        counts_as: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Maximum likelihood with an L2 penalty, by Adam steps over all rows.
 
     Thresholds stay in order because each is the one before plus a positive gap.
+    ``counts_as`` tells how many documents each row stands for, by default one.
     """
+    share = np.full(len(rows), 1 / len(rows)) if counts_as is None else counts_as / counts_as.sum()
     n_grades = int(grades.max(initial=1)) + 1
     row_of = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     column = np.array([f for r in rows for f in r], np.int64)
@@ -77,9 +80,9 @@ def fit_cumulative_link(rows: list[list[int]], grades: np.ndarray, n_features: i
         above = 1 / (1 + np.exp(np.clip(cuts[grades] - eta, -40, 40)))
         beyond = 1 / (1 + np.exp(np.clip(cuts[grades + 1] - eta, -40, 40)))
         chance = np.maximum(above - beyond, 1e-9)
-        low, high = above * (1 - above) / chance, beyond * (1 - beyond) / chance
-        by_row = (high - low) / len(rows)
-        by_cut = (np.bincount(grades, low, n_grades + 1) - np.bincount(grades + 1, high, n_grades + 1))[1:-1] / len(rows)
+        low, high = share * above * (1 - above) / chance, share * beyond * (1 - beyond) / chance
+        by_row = high - low
+        by_cut = (np.bincount(grades, low, n_grades + 1) - np.bincount(grades + 1, high, n_grades + 1))[1:-1]
         tail = np.cumsum(by_cut[::-1])[::-1]
         slope = np.concatenate([np.bincount(column, by_row[row_of], n_features) + PENALTY * weights,
                                 tail[:1], tail[1:] * gaps])
@@ -97,14 +100,19 @@ def graded(rows: list[list[int]], toxic: np.ndarray, telling: np.ndarray) -> np.
 
 
 def train_severity(docs: DataFrame, labels: DataFrame, train_documents: int = TRAIN_DOCUMENTS) -> SeverityModel:
-    """Learn from a bounded sample of ``labels`` (``doc_id``, ``toxic`` 0 or 1) and their texts."""
+    """Learn from a bounded sample of ``labels`` (``doc_id``, ``toxic`` 0 or 1) and their texts.
+
+    Toxic and clean documents are drawn at different rates. In the fit each
+    counts for as many as it was drawn from, so that the share of toxic ones,
+    and with it the verdict on a text, does not depend on the sample's bound.
+    """
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return blank_model()
     draw = F.pmod(F.xxhash64("doc_id", F.lit("severity")), F.lit(1 << 20)) / (1 << 20)
-    drawn = known.where(draw < F.when(F.col("toxic") == 1, min(1.0, train_documents / sizes[1]))
-                        .otherwise(min(1.0, train_documents / sizes[0])))
+    drawn_share = np.array([min(1.0, train_documents / sizes[t]) for t in (0, 1)])
+    drawn = known.where(draw < F.when(F.col("toxic") == 1, float(drawn_share[1])).otherwise(float(drawn_share[0])))
     sample = cut_lineage(docs.select("doc_id", "text").where("text is not null")
                          .join(F.broadcast(drawn), "doc_id").select("toxic", "text"))
 
@@ -140,7 +148,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, train_documents: int = TR
     if not rows:
         return blank_model()
     active, toxic = [r["active"] for r in rows], np.array([r["toxic"] for r in rows])
-    weights, thresholds = fit_cumulative_link(active, graded(active, toxic, telling), len(chosen))
+    weights, thresholds = fit_cumulative_link(active, graded(active, toxic, telling), len(chosen), 1 / drawn_share[toxic])
     return SeverityModel(features, weights, thresholds)
 
 
