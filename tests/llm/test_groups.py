@@ -1,4 +1,5 @@
 """Near copies, repeated passages and neighbours against brute force."""
+import hashlib
 import random
 
 import numpy as np
@@ -41,6 +42,16 @@ def test_repeated_passages_match_brute_force(corpus):
     assert passages.passage_digests(corpus.limit(0)).count() == 0
 
 
+def test_layout_around_a_cut_passage_stays(spark):
+    passage = "\n".join(f"w{i}" for i in range(60))
+    rows = [(1, f"{passage}\n\nfirst"), (2, f"é  a:\n\n\t{passage}\n\n    b\u00a0c\n  d\n"), (3, " own\n\n  text ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r.kept.text for r in passages.remove_repeated_passages(docs).collect()}
+    assert kept == {1: rows[0][1], 2: "é  a:\n\n\t\n\n    b\u00a0c\n  d\n", 3: rows[2][1]}
+    digests = {r.doc_id: r.kept_sha256 for r in passages.passage_digests(docs).collect()}
+    assert digests == {i: hashlib.sha256(b" ".join(t.encode().split())).hexdigest() for i, t in kept.items()}
+
+
 @pytest.mark.parametrize("hot_key", [simhash.HOT_KEY, 1])
 def test_near_duplicates_match_brute_force(corpus, monkeypatch, hot_key):
     monkeypatch.setattr(simhash, "HOT_KEY", hot_key)

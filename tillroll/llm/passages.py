@@ -12,6 +12,7 @@ its size, so the search goes in two steps:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ COVER = (1, 5, 11, 24, 25, 27)
 ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
 BLOCK_WORDS = 1_000_000
 ODD = 0x9E3779B97F4A7C15
+# The words that ``bytes.split`` finds, with their places.
+WORDS = re.compile(rb"\S+").finditer
 
 ASKED, KNOWN, ANSWERED = 0, 1, 2
 # ``span`` packs a request's last place beyond the first, its first place and its state,
@@ -211,6 +214,14 @@ def removed_words(hashes: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def without_words(text: bytes, gone: np.ndarray) -> bytes:
+    """``text`` without each run of ``gone`` words; everything around a run stays as it is."""
+    edges = np.array([word.span() for word in WORDS(text)]).reshape(-1, 2)
+    turns = np.diff(np.r_[False, gone, False].astype(np.int8))
+    begin, end = edges[np.flatnonzero(turns == 1), 0], edges[np.flatnonzero(turns == -1) - 1, 1]
+    return b"".join(text[a:b] for a, b in zip([0, *end.tolist()], [*begin.tolist(), len(text)]))
+
+
 def repeated_passages(docs: DataFrame, row: str) -> DataFrame:
     """Find the places where windows of ``docs`` repeat an earlier document.
 
@@ -227,8 +238,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Drop every word that a repeated window of 50 words covers.
 
     Returns all columns of ``docs`` with ``kept`` (``struct<n_words, n_removed,
-    text>``; the kept words joined by single spaces) appended under that name
-    unless it is taken, in which case the new column replaces it. Windows are
+    text>``; the text with the dropped words cut out, its line breaks and
+    indentation otherwise untouched) appended under that name unless it is
+    taken, in which case the new column replaces it. Windows are
     judged on the input, not on what is left. A null text has no words. A null
     ``doc_id`` counts as larger than all others; rows that share a ``doc_id``
     are judged each by itself, and never against each other.
@@ -243,12 +255,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
         for text, found in zip(texts, spans):
-            words = (text or "").encode().split()
-            n = len(words)
+            raw = (text or "").encode()
+            words, n_removed = raw.split(), 0
             if found is not None:
                 gone = removed_words(word_hashes(words), np.asarray(found, np.int64))
-                words = [word for word, out in zip(words, gone.tolist()) if not out]
-            rows.append((n, n - len(words), b" ".join(words).decode()))
+                n_removed = int(gone.sum())
+                raw = without_words(raw, gone)
+            rows.append((len(words), n_removed, raw.decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
 
     columns = [keyed[c] for c in docs.columns if c != "kept"]
@@ -257,6 +270,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def passage_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256`` (of the kept words) per document."""
+    """``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256`` per document.
+
+    The digest is of the kept words joined by single spaces.
+    """
+    words = F.trim(F.regexp_replace("kept.text", r"[ \t\n\x0B\f\r]+", " "))
     return (remove_repeated_passages(docs.select("doc_id", "text"))
-            .select("doc_id", "kept.n_words", "kept.n_removed", F.sha2(F.col("kept.text"), 256).alias("kept_sha256")))
+            .select("doc_id", "kept.n_words", "kept.n_removed", F.sha2(words, 256).alias("kept_sha256")))
