@@ -9,13 +9,17 @@ the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.llm.alignment import align_tokenizers, read_piece_model
 from tillroll.llm.bpe import encode_round_trip, read_vocabulary
 from tillroll.llm.documents import read_documents
 from tillroll.llm.language import identify_languages
+from tillroll.llm.manifest import audit_tampering
 from tillroll.llm.neighbours import nearest_neighbours
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.passages import passage_digests
+from tillroll.llm.personal_data import report_personal_data
 from tillroll.llm.quality import judge_quality
 from tillroll.llm.sharding import shard_by_bytes
 from tillroll.llm.simhash import near_duplicates
@@ -75,3 +79,19 @@ def document_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages of earlier documents are removed."""
     return passage_digests(read_documents(spark, data_dir))
+
+
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof of membership in the table's manifest, and whether a tampered claim is found out."""
+    return audit_tampering(read_documents(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds mail addresses, card and phone numbers, secrets and the like."""
+    return report_personal_data(read_documents(spark, data_dir))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return (align_tokenizers(read_documents(spark, data_dir), read_vocabulary(), read_piece_model())
+            .withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups"))
