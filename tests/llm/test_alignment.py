@@ -2,6 +2,7 @@
 import os
 import random
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 import sentencepiece
@@ -56,7 +57,7 @@ def test_links_match_all_pairs(spark, libraries, monkeypatch, share):
     for (a, _), n in counts.items():
         most[a] = max(most[a], n)
     wanted = [(2 if i == 3 else i, len(a), len(b), groups.count(";") + bool(groups), len(links),
-               sum(counts[p] == most[p[0]] for p in links), sum(counts[p] for p in links), groups)
+               sum(counts[p] == most[p[0]] for p in links), sum(counts[p] for p in links), groups and sha256(groups.encode()).hexdigest())
               for i, (a, b, groups, links) in enumerate(aligned)]
     got = alignment.align_tokenizers(docs, bpe.read_vocabulary(), alignment.read_piece_model())
     assert sorted(map(tuple, got.collect())) == sorted(wanted)

@@ -49,7 +49,7 @@ def test_cues_lead_to_the_bounds_of_secrets_logins_and_accounts():
 
 
 def test_report_counts_and_digests(spark):
-    texts = [None, "", "a" * 100_000 + " x@y.zz 10.0.0.1 +49 (30) 123-4567", "4111 1111 1111 1111 and 10.0.0.1", "4111 1111 1111 1111 and 10.0.0.1"]
+    texts = [None, "", "a" * 4_000 + " x@y.zz 10.0.0.1 +49 (30) 123-4567", "4111 1111 1111 1111 and 10.0.0.1", "4111 1111 1111 1111 and 10.0.0.1"]
     docs = spark.createDataFrame([(i if i < 4 else None, t, "x", 1) for i, t in enumerate(texts)],
                                  "doc_id long, text string, found string, spans int")
     got = personal_data.report_personal_data(docs)

@@ -50,11 +50,13 @@ def gallop(short: list[int], long: list[int]) -> list[int]:
     places, at, last = [], 0, len(long) - 1
     for end in short:
         if long[at] < end:
-            step = 1
-            while at + step < last and long[at + step] < end:
-                at += step
-                step *= 2
-            at = bisect_left(long, end, at + 1, min(at + step, last))
+            at += 1
+            if long[at] < end:
+                step = 1
+                while at + step < last and long[at + step] < end:
+                    at += step
+                    step *= 2
+                at = bisect_left(long, end, at + 1, min(at + step, last))
         places.append(at)
     return places
 
@@ -85,14 +87,14 @@ class Aligner:
         bpe = Bpe(vocabulary_json)
         # The names of special tokens are plain text in a document.
         bpe.special = {}
-        self._a, self._a_bytes = fast_encoder(bpe), bpe.token_bytes
+        self._a = fast_encoder(bpe)
         self._b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         pieces = map(self._b.id_to_piece, range(self._b.get_piece_size()))
         self._b_bytes = [bytes([int(byte[1], 16)]) if (byte := BYTE_PIECE(piece)) else piece.replace("▁", " ").encode()
                          for piece in pieces]
-        self._a_sizes, self._b_sizes = (np.array(list(map(len, t)), np.int64) for t in (self._a_bytes, self._b_bytes))
+        self._a_sizes, self._b_sizes = (np.array(list(map(len, t)), np.int64) for t in (bpe.token_bytes, self._b_bytes))
         self.width = len(self._b_bytes)
-        numbers = range(max(len(self._a_bytes), self.width))
+        numbers = range(max(len(bpe.token_bytes), self.width))
         self._written = [f"{i}{mark}" for mark in ",|;" for i in numbers]
         self._numbers = len(numbers)
 
@@ -100,9 +102,9 @@ class Aligner:
         """Token counts, groups, links and the distinct linked pairs of each text."""
         for text, b in zip(texts, self._b.encode([t or "" for t in texts], num_threads=1)):
             spaced = " " + text if text else ""
-            a, raw = self._a(spaced), spaced.encode()
-            if a and b and b"".join(map(self._a_bytes.__getitem__, a)) == raw == b"".join(map(self._b_bytes.__getitem__, b)):
-                yield self._aligned(np.array(a), np.array(b))
+            # Byte-level tokens always spell their text; pieces may not.
+            if text and b"".join(map(self._b_bytes.__getitem__, b)) == spaced.encode():
+                yield self._aligned(np.array(self._a(spaced)), np.array(b))
             else:
                 yield 0, 0, 0, 0, "", [], []
 
@@ -156,9 +158,9 @@ def align_tokenizers(docs: DataFrame, vocabulary_json: str, piece_model: bytes)
 
     Returns ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``n_best``
     (links that are the most usual ones of their first id), ``count_sum`` (the
-    sum of all links' document counts) and ``groups``. A text that is null or
-    empty, or that an encoder changes, has no tokens. Rows that share an id
-    count as different documents.
+    sum of all links' document counts) and ``groups_sha256``, which is empty
+    without tokens. A text that is null or empty, or that the piece model
+    changes, has no tokens. Rows that share an id count as different documents.
 
     A few pairs occur in most documents. They are looked up in every task, and
     only the many rare ones, none of which is hot, are joined by shuffling.
@@ -166,7 +168,9 @@ def align_tokenizers(docs: DataFrame, vocabulary_json: str, piece_model: bytes)
     spark = docs.sparkSession
     folder = new_run_folder(spark, "alignment")
     width = sentencepiece.SentencePieceProcessor(model_proto=piece_model).get_piece_size()
-    links = write_table(document_links(docs, vocabulary_json, piece_model), f"{folder}/links")
+    # The groups are about as long as the texts, so only their digests are stored and joined.
+    digested = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    links = write_table(document_links(docs, vocabulary_json, piece_model).select("*", digested).drop("groups"), f"{folder}/links")
     counts = write_table(pair_counts(links, width), f"{folder}/pairs")
     least = FREQUENT_SHARE * (counts.agg(F.sum("n")).first()[0] or 0)
     frequent, rare = F.broadcast(counts.where(F.col("n") > least)), counts.where(F.col("n") <= least)
@@ -179,4 +183,4 @@ def align_tokenizers(docs: DataFrame, vocabulary_json: str, piece_model: bytes)
     totals = usual.union(unusual).groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
     return (links.join(totals, "row", "left")
             .select("doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
-                    F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups"))
+                    F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256"))

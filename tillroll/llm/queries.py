@@ -9,7 +9,6 @@ the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.llm.alignment import align_tokenizers, read_piece_model
 from tillroll.llm.bpe import encode_round_trip, read_vocabulary
@@ -93,5 +92,4 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document."""
-    return (align_tokenizers(read_documents(spark, data_dir), read_vocabulary(), read_piece_model())
-            .withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups"))
+    return align_tokenizers(read_documents(spark, data_dir), read_vocabulary(), read_piece_model())
