@@ -1,14 +1,15 @@
 """Customer segmentation: standardisation, k-means, centres, profiles and silhouettes.
 
 Iterative k-means keeps the z table materialised in the checkpoint folder
-and runs one aggregation per round: the centres are a few numbers, so they
-are inlined into the assignment expression, and each round returns the new
-centres and the count of changed assignments together.
+and runs one aggregation per round for all models that are being fitted. It
+returns the sums behind the new centres and the count of changed assignments.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,17 @@ Z_COLUMNS = tuple(f"z_{f}" for f in FEATURES)
 CENTER_COLUMNS = tuple(f"c_{f}" for f in FEATURES)
 DEFAULT_K = 3
 MAX_ROUNDS = 300
+# Customers that one task assigns in a k-means round.
+CUSTOMERS_PER_TASK = 200_000
 # Customers per block of the exact silhouette; a task holds two blocks, and distances for some of their rows.
 SILHOUETTE_BLOCK = 4096
 DISTANCE_ROWS = 256
+# Anchor customers per draw of the sampled silhouette, and the most draws before all customers are scored.
+ANCHORS = 1000
+MAX_DRAWS = 32
+HASH_RANGE = 1 << 30
+# Standard deviations that a normal estimate leaves in one of a thousand cases.
+CONFIDENCE_DEVIATIONS = 3.29
 
 
 def feature_scale(features: DataFrame, columns=FEATURES) -> dict[str, tuple[float | None, float | None]]:
@@ -65,39 +74,77 @@ def nearest_center(centers: list[list[float]], zcols=Z_COLUMNS) -> Column:
     return best["i"].cast("int")
 
 
-def lloyd(z: DataFrame, centers: list[list[float]], max_rounds: int = MAX_ROUNDS,
-          zcols=Z_COLUMNS) -> tuple[list[list[float]], list[list[float]], int]:
-    """Run assignment rounds from ``centers`` until no assignment changes.
+@dataclass
+class Fit:
+    """A k-means model: its final centres, those of the last assignment, and each cluster's customers then."""
 
-    Returns ``(final, assigning, rounds)``: the final centres (the mean of
-    each centre's customers after the last round, or its last position when
-    it has none), the centres that produced the last round's assignment, and
-    the number of rounds.
+    centers: list[list[float]]
+    assigning: list[list[float]]
+    sizes: list[int]
+
+
+def _nearest(points: np.ndarray, centers: list[list[float]]) -> np.ndarray:
+    """What ``nearest_center`` gives, for the columns of ``points``; sums run in the same order."""
+    distances = np.zeros((len(centers), points.shape[1]))
+    for i, center in enumerate(centers):
+        for value, column in zip(center, points):
+            distances[i] += (column - value) ** 2
+    return distances.argmin(axis=0)
+
+
+def _assignment_round(z: DataFrame, models: dict[int, list[list[list[float]]]], zcols) -> dict[int, list]:
+    """One assignment of all customers in all ``models``, each given by its latest centres and those before.
+
+    Centres travel as data with a vectorised function, so no round compiles a
+    query of its own. Returns (cluster, customers, changed, sums) per model.
+    """
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {m: np.zeros((len(centers[-1]), len(zcols) + 2)) for m, centers in models.items()}
+        for batch in batches:
+            points = batch.to_numpy("float64").T
+            for m, centers in models.items():
+                labels, k = _nearest(points, centers[-1]), len(centers[-1])
+                moved = labels != _nearest(points, centers[-2]) if len(centers) > 1 else np.ones(len(labels), bool)
+                totals[m] += np.stack([np.bincount(labels, weights, k) for weights in (None, moved, *points)], axis=1)
+        yield pd.DataFrame([(m, cluster, int(n), int(changed), sums) for m, rows in totals.items()
+                            for cluster, (n, changed, *sums) in enumerate(rows)],
+                           columns=["model", "cluster", "n", "changed", "sums"])
+
+    partial = z.mapInPandas(assign, "model int, cluster int, n long, changed long, sums array<double>")
+    found: dict[int, list] = {m: [] for m in models}
+    for r in partial.groupBy("model", "cluster").agg(F.sum("n"), F.sum("changed"), *[
+            F.sum(F.col("sums")[i]) for i in range(len(zcols))]).collect():
+        found[r[0]].append((r[1], r[2], r[3], r[4:]))
+    return found
+
+
+def lloyd(z: DataFrame, starts: list[list[list[float]]], max_rounds: int = MAX_ROUNDS, zcols=Z_COLUMNS) -> list[Fit]:
+    """Run assignment rounds from each set of start centres until no assignment changes.
+
+    All models advance together, with one Spark job per round; those that have
+    converged drop out. A centre without customers stays where it is.
     """
-    z = z.select(*zcols).persist()
+    z = z.select(*zcols)
+    z = z.coalesce(max(1, -(-z.count() // CUSTOMERS_PER_TASK))).persist()
+    fits: dict[int, Fit] = {}
+    running = {m: [[list(map(float, c)) for c in start]] for m, start in enumerate(starts)}
     try:
-        return _rounds(z, [list(map(float, c)) for c in centers], max_rounds, zcols)
+        for round_no in range(1, max_rounds + 1):
+            if not running:
+                break
+            for m, rows in _assignment_round(z, running, zcols).items():
+                current = running[m][-1]
+                moved, sizes = [list(c) for c in current], [0] * len(current)
+                for cluster, n, _, sums in rows:
+                    if n:
+                        moved[cluster], sizes[cluster] = [total / n for total in sums], n
+                running[m] = [current, moved]
+                if round_no == max_rounds or round_no > 1 and not sum(row[2] for row in rows):
+                    fits[m] = Fit(moved, current, sizes)
+                    del running[m]
     finally:
         z.unpersist()
-
-
-def _rounds(z: DataFrame, current: list[list[float]], max_rounds: int,
-            zcols) -> tuple[list[list[float]], list[list[float]], int]:
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        assign = nearest_center(current, zcols)
-        aggs = [F.count(F.lit(1)).alias("_n")] + [F.avg(c).alias(c) for c in zcols]
-        if previous is not None:
-            aggs.append(F.sum((nearest_center(previous, zcols) != assign).cast("long")).alias("_changed"))
-        rows = z.groupBy(assign.alias("_c")).agg(*aggs).collect()
-        moved = [list(c) for c in current]
-        for r in rows:
-            moved[r["_c"]] = [float(r[c]) for c in zcols]
-        changed = sum(r["_changed"] for r in rows) if previous is not None else None
-        if changed == 0 or round_no == max_rounds:
-            return moved, current, round_no
-        previous, current = current, moved
-    return current, current, max_rounds
+    return [fits[m] for m in range(len(starts))]
 
 
 def start_centers(z: DataFrame, k: int, zcols=Z_COLUMNS) -> list[list[float]]:
@@ -109,51 +156,85 @@ def start_centers(z: DataFrame, k: int, zcols=Z_COLUMNS) -> list[list[float]]:
 def kmeans_fixed_start(z: DataFrame, k: int = DEFAULT_K, max_rounds: int = MAX_ROUNDS):
     """Reproducible k-means from the k smallest customer ids; returns (assigned z, centres)."""
     z = cut_lineage(z)
-    centers, assigning, _ = lloyd(z, start_centers(z, k), max_rounds)
-    return z.withColumn("cluster", nearest_center(assigning)), centers
+    fit, = lloyd(z, [start_centers(z, k)], max_rounds)
+    return z.withColumn("cluster", nearest_center(fit.assigning)), fit.centers
 
 
-def kmeans_seeded(z: DataFrame, k: int = DEFAULT_K, seed: int = 42, max_rounds: int = MAX_ROUNDS):
-    """MLlib k-means (k-means|| start, fixed seed), polished by assignment rounds to a fixed point.
+def fixed_fits(z: DataFrame, ks: list[int]) -> list[Fit]:
+    """``kmeans_fixed_start`` for several numbers of clusters at once."""
+    start = start_centers(z, max(ks, default=0))
+    return lloyd(z, [start[:k] for k in ks])
+
+
+def seeded_fits(z: DataFrame, ks: list[int], seed: int = 42, max_rounds: int = MAX_ROUNDS) -> list[Fit]:
+    """Converged models from seeded k-means|| starts, for several numbers of clusters at once.
 
-    The polish guarantees a converged partition: every customer is nearest to
-    the mean of its own cluster.  An empty cluster is re-seeded at the
-    customer farthest from its centre and the rounds continue.
+    Every customer ends up nearest to the mean of its own cluster. Clusters
+    left empty start again at the customers farthest from their centres.
     """
-    z = cut_lineage(z)
     vectors = VectorAssembler(inputCols=list(Z_COLUMNS), outputCol="_v").transform(z)
-    if k == 1:
-        centers = [[float(v) for v in z.agg(*[F.avg(c) for c in Z_COLUMNS]).first()]]
-    else:
-        model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, featuresCol="_v").fit(vectors)
-        centers = [list(map(float, c)) for c in model.clusterCenters()]
-        while len(centers) < k:
-            centers.append(centers[-1])
-    distinct = z.select(*Z_COLUMNS).distinct().limit(k).count()
-    for _ in range(k + 1):
-        centers, assigning, _ = lloyd(z, centers, max_rounds)
-        assigned = z.withColumn("cluster", nearest_center(assigning))
-        sizes = {r["cluster"]: r["n"] for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
-        empty = [i for i in range(k) if i not in sizes]
-        if not empty or distinct < k:
-            return assigned, centers
-        far = (assigned.withColumn("_d", _own_distance(centers))
-               .orderBy(F.desc("_d"), "customer_id").limit(len(empty)).collect())
-        for i, r in zip(empty, far):
-            centers[i] = [float(r[c]) for c in Z_COLUMNS]
-    return z.withColumn("cluster", nearest_center(centers)), centers
-
-
-def _own_distance(centers: list[list[float]]) -> Column:
+    distinct = z.select(*Z_COLUMNS).distinct().limit(max(ks, default=0)).count()
+    starts = {}
+    for m, k in enumerate(ks):
+        centers = [list(map(float, c)) for c in KMeans(k=k, seed=seed, maxIter=1, featuresCol="_v").fit(vectors).clusterCenters()] \
+            if k > 1 else [[0.0] * len(Z_COLUMNS)]
+        starts[m] = centers + centers[-1:] * (k - len(centers))
+    fits: dict[int, Fit] = {}
+    for _ in range(max(ks, default=0) + 1):
+        fits |= dict(zip(starts, lloyd(z, list(starts.values()), max_rounds)))
+        again = [m for m in starts if 0 in fits[m].sizes and distinct >= ks[m]]
+        starts = {m: _refilled(z, fits[m]) for m in again}
+        if not starts:
+            break
+    return [fits[m] for m in range(len(ks))]
+
+
+def _refilled(z: DataFrame, fit: Fit) -> list[list[float]]:
+    """The centres of ``fit``, with those of empty clusters moved to the customers farthest from their own."""
+    empty = [i for i, n in enumerate(fit.sizes) if not n]
+    far = (z.withColumn("cluster", nearest_center(fit.assigning)).withColumn("_d", _own_distance(fit.centers))
+           .orderBy(F.desc("_d"), "customer_id").limit(len(empty)).collect())
+    moved = {i: [float(r[c]) for c in Z_COLUMNS] for i, r in zip(empty, far)}
+    return [moved.get(i, center) for i, center in enumerate(fit.centers)]
+
+
+def kmeans_seeded(z: DataFrame, k: int = DEFAULT_K, seed: int = 42, max_rounds: int = MAX_ROUNDS):
+    """The seeded model of one number of clusters; returns (assigned z, centres)."""
+    z = cut_lineage(z)
+    fit, = seeded_fits(z, [k], seed, max_rounds)
+    return z.withColumn("cluster", nearest_center(fit.assigning)), fit.centers
+
+
+def _own_distance(centers: list[list[float]], label: str = "cluster") -> Column:
     expr = None
     for i, c in enumerate(centers):
         d = _sq_dist(c)
-        expr = F.when(F.col("cluster") == i, d) if expr is None else expr.when(F.col("cluster") == i, d)
+        expr = F.when(F.col(label) == i, d) if expr is None else expr.when(F.col(label) == i, d)
     return expr
 
 
 def inertia(assigned: DataFrame, centers: list[list[float]]) -> float:
-    return float(assigned.agg(F.sum(_own_distance(centers))).first()[0] or 0.0)
+    return inertias(assigned, {"cluster": centers})[0]
+
+
+def inertias(assigned: DataFrame, centers: dict[str, list[list[float]]]) -> list[float]:
+    """Sum of squared distances to the own centre, for each label column with its centres."""
+    if not centers:
+        return []
+    sums = assigned.agg(*[F.sum(_own_distance(c, label)).alias(label) for label, c in centers.items()]).first()
+    return [float(total or 0.0) for total in sums]
+
+
+def sweep(z: DataFrame, ks: list[int], seeded: bool = False) -> DataFrame:
+    """Inertia and mean silhouette of k-means for every number of clusters below the number of customers."""
+    z = cut_lineage(z)
+    n = z.count()
+    ks = [k for k in ks if k < n]
+    fits = dict(zip((f"k{k}" for k in ks), seeded_fits(z, ks) if seeded else fixed_fits(z, ks)))
+    labelled = cut_lineage(z.select("*", *[nearest_center(fit.assigning).alias(label) for label, fit in fits.items()]))
+    spread = inertias(labelled, {label: fit.centers for label, fit in fits.items()})
+    return z.sparkSession.createDataFrame(list(zip(ks, spread, mean_silhouettes(labelled, list(fits)))),
+                                          "k int, inertia double, silhouette double")
 
 
 def centers_table(spark, centers: list[list[float]]) -> DataFrame:
@@ -232,33 +313,46 @@ def cluster_top_countries(segments: DataFrame, dictionary: DataFrame, n: int = 5
 Sizes = list[tuple[tuple[int, int], int]]
 
 
-def _sums_to_clusters(from_z: pd.Series, to_z: pd.Series, to_labels: pd.Series, sizes: Sizes) -> np.ndarray:
-    """Distance sums from each left point to the right points of each cluster, a column per entry of ``sizes``."""
-    left, right, labels = (np.stack(column.to_numpy()) for column in (from_z, to_z, to_labels))
-    member = np.stack([labels[:, i] == cluster for (i, cluster), _ in sizes], axis=1).astype("float64")
-    sums = np.empty((len(left), len(sizes)))
+def _members(labels: pd.Series, sizes: Sizes) -> np.ndarray:
+    """For each point, 1 in the column of every entry of ``sizes`` that it belongs to."""
+    stacked = np.stack(labels.to_numpy())
+    return np.stack([stacked[:, i] == cluster for (i, cluster), _ in sizes], axis=1).astype("float64")
+
+
+def _distances(left: pd.Series, right: pd.Series) -> Iterator[tuple[int, np.ndarray]]:
+    """Distances from the left points to all right ones, some rows at a time, with the first row's place."""
+    left, right = np.stack(left.to_numpy()), np.stack(right.to_numpy())
     for start in range(0, len(left), DISTANCE_ROWS):
         part = left[start:start + DISTANCE_ROWS]
         squares = np.zeros((len(part), len(right)))
         for feature in range(left.shape[1]):
             squares += np.subtract.outer(part[:, feature], right[:, feature]) ** 2
-        sums[start:start + DISTANCE_ROWS] = np.sqrt(squares) @ member
-    return sums
+        yield start, np.sqrt(squares)
 
 
 def _block_sums(points: DataFrame, sizes: Sizes, block: int) -> DataFrame:
-    """Distance sums between all points, one task per pair of blocks."""
+    """Distance sums from each point to every cluster, one task per pair of blocks.
+
+    A distance serves both of its points, so each pair of blocks meets once.
+    """
     blocks = max(1, -(-points.count() // block))
     own = F.pmod(F.hash("customer_id"), F.lit(blocks))
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = points.select("customer_id", "z", own.alias("_left"), every.alias("_right"))
-    right = points.select("labels", "z", own.alias("_right"), every.alias("_left"))
+    left = points.select("*", own.alias("_left"), F.explode(F.sequence(own, F.lit(blocks - 1))).alias("_right"))
+    right = points.select("*", own.alias("_right"), F.explode(F.sequence(F.lit(0), own)).alias("_left"))
 
     def run(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         if a.empty or b.empty:
             return pd.DataFrame({"customer_id": pd.Series([], dtype="int64"), "sums": pd.Series([], dtype="object")})
-        return pd.DataFrame({"customer_id": a["customer_id"],
-                             "sums": list(_sums_to_clusters(a["z"], b["z"], b["labels"], sizes))})
+        of_a, of_b = _members(a["labels"], sizes), _members(b["labels"], sizes)
+        from_a, from_b = np.zeros(of_a.shape), np.zeros(of_b.shape)
+        for start, distances in _distances(a["z"], b["z"]):
+            rows = slice(start, start + len(distances))
+            from_a[rows] = distances @ of_b
+            from_b += distances.T @ of_a[rows]
+        found = [pd.DataFrame({"customer_id": a["customer_id"], "sums": list(from_a)})]
+        if a["_left"].iloc[0] != b["_right"].iloc[0]:
+            found.append(pd.DataFrame({"customer_id": b["customer_id"], "sums": list(from_b)}))
+        return pd.concat(found)
 
     return (left.groupBy("_left", "_right").cogroup(right.groupBy("_left", "_right"))
             .applyInPandas(run, "customer_id long, sums array<double>"))
@@ -272,7 +366,9 @@ def _anchor_sums(points: DataFrame, anchors: DataFrame, sizes: Sizes) -> DataFra
         total = np.zeros((len(sample), len(sizes)))
         for batch in batches:
             if len(batch) and len(sample):
-                total += _sums_to_clusters(sample["z"], batch["z"], batch["labels"], sizes)
+                members = _members(batch["labels"], sizes)
+                for start, distances in _distances(sample["z"], batch["z"]):
+                    total[start:start + len(distances)] += distances @ members
         yield pd.DataFrame({"customer_id": sample["customer_id"], "sums": list(total)})
 
     return points.select("labels", "z").mapInPandas(run, "customer_id long, sums array<double>")
@@ -325,23 +421,36 @@ def mean_silhouettes(assigned: DataFrame, labels: list[str]) -> list[float | Non
     return [mean if two else None for mean, two in zip(means, several)]
 
 
-def approx_silhouette(assigned: DataFrame, anchors: int = 4000, seed: int = 42) -> DataFrame:
-    """Mean silhouette estimated from a seeded hash sample of anchor customers scored exactly.
+def approx_silhouette(assigned: DataFrame, error: float = 0.05, anchors: int = ANCHORS, seed: int = 42) -> DataFrame:
+    """The mean silhouette, estimated from ever more anchor customers until it is sure enough.
+
+    Anchors are drawn by hash, about ``anchors`` at a time, and each is scored
+    against all customers. Sampling stops once the estimate is within ``error``
+    of the true mean, relative to it, at 99.9 % confidence. If that takes more
+    than ``MAX_DRAWS`` draws or half of the customers, all are scored, and the
+    mean is exact.
 
-    Every anchor is scored against all customers; with no more customers than
-    ``anchors`` every customer is an anchor and the value is exact.
+    Returns ``silhouette_estimate``, ``anchor_count``, ``customer_count`` and
+    ``error_bound``, the relative error reached.
     """
-    spark = assigned.sparkSession
-    n = assigned.count()
-    if n <= anchors:
-        chosen = None
-        count = n
+    assigned = cut_lineage(assigned)
+    total = assigned.count()
+    draw = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(HASH_RANGE))
+    width = max(1, HASH_RANGE * anchors // max(total, 1))
+    n, mean, bound, sums, squares = 0, None, None, 0.0, 0.0
+    for first in range(0, min(HASH_RANGE // 2, MAX_DRAWS * width), width):
+        values = silhouette_values(assigned, assigned.where((draw >= first) & (draw < first + width)))
+        row = values.agg(F.count("silhouette"), F.sum("silhouette"), F.sum(F.col("silhouette") ** 2)).first()
+        n, sums, squares = n + row[0], sums + (row[1] or 0.0), squares + (row[2] or 0.0)
+        if n > 1 and sums:
+            mean = sums / n
+            deviation = math.sqrt(max(squares / n - mean * mean, 0.0) * n / (n - 1) * (1 - n / total) / n)
+            bound = CONFIDENCE_DEVIATIONS * deviation / abs(mean)
+            if bound <= error:
+                break
     else:
-        keyed = assigned.select("customer_id", F.xxhash64(F.lit(seed), "customer_id").alias("_h"))
-        cut = keyed.approxQuantile("_h", [anchors / n], 0.0005)[0]
-        chosen = cut_lineage(keyed.where(F.col("_h") <= cut).select("customer_id"))
-        count = chosen.count()
-    values = silhouette_values(assigned, chosen)
-    est = values.agg(F.avg("silhouette")).first()[0]
-    return spark.createDataFrame([(float(est) if est is not None else None, int(count), int(n))],
-                                 "silhouette_estimate double, anchor_count bigint, customer_count bigint")
+        n, bound = total, 0.0
+        mean = silhouette_values(assigned).agg(F.avg("silhouette")).first()[0]
+    return assigned.sparkSession.createDataFrame(
+        [(mean, n, total, bound)],
+        "silhouette_estimate double, anchor_count bigint, customer_count bigint, error_bound double")

@@ -171,8 +171,10 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sampled mean silhouette; its error bound is written beside it."""
     _, assigned, _ = _fixed(spark, data_dir)
-    return segment.approx_silhouette(assigned)
+    estimate = write_table(segment.approx_silhouette(assigned), f"{new_run_folder(spark, 'approx_silhouette')}/estimate")
+    return estimate.drop("error_bound")
 
 
 SEGMENT_JSON_KEYS = {
@@ -227,25 +229,11 @@ def segment_migration(spark: SparkSession, data_dir: str, cutoff: str = PERIOD_C
     return before.join(after, "customer_id", "full").select("customer_id", "old_cluster", "new_cluster")
 
 
-def _sweep(spark: SparkSession, data_dir: str, fixed: bool, ks=SWEEP_KS) -> DataFrame:
-    labelled = cut_lineage(segment.standardize(features(spark, data_dir)))
-    n = labelled.count()
-    ks = [k for k in ks if k < n]
-    kmeans = segment.kmeans_fixed_start if fixed else segment.kmeans_seeded
-    inertias = []
-    for k in ks:
-        assigned, centers = kmeans(labelled, k)
-        inertias.append(segment.inertia(assigned, centers))
-        labelled = assigned.withColumnRenamed("cluster", f"k{k}")
-    silhouettes = segment.mean_silhouettes(labelled, [f"k{k}" for k in ks])
-    return spark.createDataFrame(list(zip(ks, inertias, silhouettes)), "k int, inertia double, silhouette double")
-
-
 def cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia and silhouette of the seeded segmentation for k = 2 to 9."""
-    return _sweep(spark, data_dir, fixed=False)
+    return segment.sweep(standardized_features(spark, data_dir), SWEEP_KS, seeded=True)
 
 
 def k_sweep_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia and silhouette of fixed-start k-means for k = 2 to 9."""
-    return _sweep(spark, data_dir, fixed=True)
+    return segment.sweep(standardized_features(spark, data_dir), SWEEP_KS)
