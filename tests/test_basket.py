@@ -74,6 +74,24 @@ def test_rules_against_brute_force_metrics(spark):
         assert all(abs(x - y) < 1e-12 for x, y in zip(got[key], metrics))
 
 
+def test_weak_splits_are_skipped_without_losing_a_strong_rule(spark):
+    rng = random.Random(5)
+    baskets = [rng.sample(list("abcdef"), rng.randint(1, 6)) for _ in range(50)]
+    sets, n = basket.frequent_itemsets(_baskets_df(spark, baskets), 0.1)
+    every = basket.strong_rules(basket.association_rules(sets, n), 0.6, 1.1)
+    firm = basket.strong_rules(basket.association_rules(sets, n, min_confidence=0.6), 0.6, 1.1)
+    assert every.count() > 10 and sorted(map(str, every.collect())) == sorted(map(str, firm.collect()))
+
+
+def test_a_set_of_35_items_costs_no_more_than_its_strong_splits(spark):
+    """All 2**35 subsets could never be listed; here only those next to the large set are given."""
+    items = [f"i{i:02}" for i in range(35)]
+    rows = [(items, 10)] + [([x for x in items if x != out], 12 if out == "i07" else 30) for out in items] + [([x], 40) for x in items]
+    sets = spark.createDataFrame(rows, "items array<string>, freq bigint")
+    rule, = basket.association_rules(sets, 100, min_confidence=0.5).collect()
+    assert rule.consequent == ["i07"] and len(rule.antecedent) == 34 and abs(rule.confidence - 10 / 12) < 1e-12
+
+
 def test_golden_rules_and_empty_baskets(spark):
     lines = clean.clean_lines(golden(spark))
     b = basket.baskets(lines)

@@ -8,24 +8,29 @@ on its own, and the small table of bucket sizes supplies the offsets.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import cut_lineage
 
-# A dictionary this small is broadcast to every task instead of shuffling the
-# table it is joined to.
-BROADCAST_ROW_LIMIT = 2_000_000
+# A dictionary of at most this size is broadcast to every task instead of
+# shuffling the table it is joined to.
+BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialise ``df``; mark it for broadcast only when its row count is within ``max_rows``.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Materialise ``df``; mark it for broadcast only when its values take at most ``max_bytes``.
 
     Beyond the limit the join falls back to a shuffle join, where adaptive
     execution splits skewed partitions.
     """
     materialised = cut_lineage(df)
-    if materialised.count() <= max_rows:
+    widths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in df.columns]
+    # Each row also takes 16 bytes per column for its fixed part.
+    row = reduce(Column.__add__, widths, F.lit(16 * len(widths)))
+    if (materialised.agg(F.sum(row.cast("bigint"))).first()[0] or 0) <= max_bytes:
         return F.broadcast(materialised)
     return materialised
 

@@ -8,13 +8,15 @@ are kept (FP-growth's own rule generator only emits single-item ones).
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.ranking import broadcast_if_small
-from tillroll.session import cut_lineage
+from tillroll.functions.ranking import code_point_codes
+from tillroll.session import cut_lineage, new_run_folder
+from tillroll.sources.sinks import write_table
 
 DEFAULT_MIN_SUPPORT = 0.015
 DEFAULT_MIN_CONFIDENCE = 0.5
@@ -75,51 +77,62 @@ def frequent_itemsets(basket_table: DataFrame, min_support: float = DEFAULT_MIN_
     return sets, n
 
 
-def association_rules(itemsets: DataFrame, n: int, min_lift: float = 1.0) -> DataFrame:
+def _lattice(itemsets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The itemsets under numbers, and the step from each to every set with one item less.
+
+    Steps hold ``set``, its count ``freq``, the left out ``item`` (a number in
+    the order of names), the smaller set ``rest`` and its count ``rest_freq``.
+    """
+    folder = new_run_folder(itemsets.sparkSession, "itemsets")
+    items = code_point_codes(itemsets.where(F.size("items") == 1).select(F.element_at("items", 1).alias("name")), "name", "item")
+    # Numbered as they are written, so that a repeated task cannot give a set another number.
+    sets = write_table(cut_lineage(itemsets.select("items", "freq")).withColumn("set", F.monotonically_increasing_id()),
+                       f"{folder}/sets")
+    less = (sets.where(F.size("items") > 1).select("set", "freq", "items", F.explode("items").alias("name"))
+            .select("set", "freq", "name", F.array_remove("items", F.col("name")).alias("items")))
+    smaller = sets.select("items", F.col("set").alias("rest"), F.col("freq").alias("rest_freq"))
+    steps = less.join(smaller, "items").join(items, "name").select("set", "freq", "item", "rest", "rest_freq")
+    singles = (sets.where(F.size("items") == 1).select(F.element_at("items", 1).alias("name"), F.col("set").alias("single"))
+               .join(items, "name").select("item", "single"))
+    return sets, write_table(steps.join(singles, "item"), f"{folder}/steps")
+
+
+def association_rules(itemsets: DataFrame, n: int, min_lift: float = 1.0, min_confidence: float | None = None) -> DataFrame:
     """Every split A -> C of every frequent set of two or more items, with lift >= ``min_lift``.
 
-    Frequent items are coded as integers in code-point order (there are at
-    most mean basket size / min_support of them), so sets become sorted
-    integer arrays.  Splits are enumerated as bit masks over each set; the
-    counts of A and C (frequent, as subsets of a frequent set) come from two
-    equi-joins back to the coded itemsets, broadcast when their row count is
-    within the limit.  With ``min_lift`` 1 the test uses exact integer
-    counts: freq(S) * N >= freq(A) * freq(C).
+    Consequents grow item by item, in the order of names. Moving an item from
+    A to C never raises the confidence, so with ``min_confidence`` a split
+    that does not exceed it is dropped with all that would grow from it.
+    Itemsets may have any size; the work follows the splits that are kept.
+    With ``min_lift`` 1 the test uses exact integer counts:
+    freq(S) * N >= freq(A) * freq(C).
     """
     spark = itemsets.sparkSession
     if n == 0:
         return spark.createDataFrame([], RULE_SCHEMA)
-    names = sorted(r[0] for r in itemsets.where(F.size("items") == 1)
-                   .select(F.element_at("items", 1)).collect())
-    if len(names) < 2:
-        return spark.createDataFrame([], RULE_SCHEMA)
-    code_of = F.create_map(*[x for i, name in enumerate(names) for x in (F.lit(name), F.lit(i))])
-    name_of = F.array(*[F.lit(name) for name in names])
-    coded = cut_lineage(itemsets.select(F.transform("items", lambda x: code_of[x]).alias("codes"), "freq"))
-    lookup = broadcast_if_small(coded)
-    splits = (coded.where(F.size("codes") >= 2)
-              .select("codes", F.col("freq").alias("freq_s"),
-                      F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(codes)) - 2"))).alias("_mask")))
-    splits = splits.select(
-        "freq_s",
-        F.expr("filter(codes, (x, i) -> (shiftright(_mask, i) & 1) = 1)").alias("a_codes"),
-        F.expr("filter(codes, (x, i) -> (shiftright(_mask, i) & 1) = 0)").alias("c_codes"))
-    counts_a = lookup.select(F.col("codes").alias("a_codes"), F.col("freq").alias("freq_a"))
-    counts_c = lookup.select(F.col("codes").alias("c_codes"), F.col("freq").alias("freq_c"))
-    rules = splits.join(counts_a, "a_codes").join(counts_c, "c_codes")
-    big = "decimal(38,0)"
-    lhs = F.col("freq_s").cast(big) * F.lit(n).cast(big)
-    rhs = F.col("freq_a").cast(big) * F.col("freq_c").cast(big)
-    n_d = F.lit(float(n))
-    confidence = F.col("freq_s") / F.col("freq_a")
-    lift = confidence / (F.col("freq_c") / n_d)
-    keep = lhs >= rhs if min_lift == 1.0 else lift >= min_lift
-
-    def decode(col: str):
-        return F.transform(col, lambda c: F.element_at(name_of, c + 1))
-    return (rules.where(keep)
-            .select(decode("a_codes").alias("antecedent"), decode("c_codes").alias("consequent"),
-                    (F.col("freq_s") / n_d).alias("support"),
+    sets, steps = _lattice(itemsets)
+    freq_s, freq_a, freq_c = F.col("freq"), F.col("freq_a"), F.col("freq_c")
+    firm = F.lit(True) if min_confidence is None else freq_s / freq_a > min_confidence
+    level = steps.select("freq", F.col("rest").alias("a"), F.col("rest_freq").alias("freq_a"),
+                         F.col("single").alias("c"), F.col("item").alias("last")).where(firm)
+    shrink = steps.select(F.col("set").alias("a"), "item", F.col("rest").alias("next_a"), F.col("rest_freq").alias("next_freq"))
+    grow = steps.select(F.col("rest").alias("c"), "item", F.col("set").alias("next_c"))
+    folder, size, found = new_run_folder(spark, "rules"), 1, []
+    while not found or not found[-1].isEmpty():
+        found.append(write_table(level, f"{folder}/{size}"))
+        level = (found[-1].join(shrink, "a").where("item > last")
+                 .select("freq", F.col("next_a").alias("a"), F.col("next_freq").alias("freq_a"), "c", "item").where(firm)
+                 .join(grow, ["c", "item"]).select("freq", "a", "freq_a", F.col("next_c").alias("c"), F.col("item").alias("last")))
+        size += 1
+    rules = (reduce(DataFrame.union, found)
+             .join(sets.select(F.col("set").alias("c"), F.col("items").alias("consequent"), F.col("freq").alias("freq_c")), "c"))
+    big, n_d = "decimal(38,0)", F.lit(float(n))
+    confidence = freq_s / freq_a
+    lift = confidence / (freq_c / n_d)
+    exact = freq_s.cast(big) * F.lit(n).cast(big) >= freq_a.cast(big) * freq_c.cast(big)
+    return (rules.where(exact if min_lift == 1.0 else lift >= min_lift)
+            .join(sets.select(F.col("set").alias("a"), F.col("items").alias("antecedent")), "a")
+            .select("antecedent", "consequent", (freq_s / n_d).alias("support"),
                     confidence.alias("confidence"), lift.alias("lift")))
 
 
@@ -134,7 +147,7 @@ def rules_of_baskets(basket_table: DataFrame, min_support: float = DEFAULT_MIN_S
                      min_lift: float = DEFAULT_MIN_LIFT) -> DataFrame:
     """Frequent itemsets and strong rules of baskets; empty when nothing is frequent."""
     sets, n = frequent_itemsets(basket_table, min_support)
-    return strong_rules(association_rules(cut_lineage(sets), n), min_confidence, min_lift)
+    return strong_rules(association_rules(sets, n, min_confidence=min_confidence), min_confidence, min_lift)
 
 
 def mine_rules(lines: DataFrame, item: Column | str = "description",
@@ -153,7 +166,7 @@ def support_sweep(basket_table: DataFrame, supports: tuple[float, ...]) -> DataF
     """
     sets, n = frequent_itemsets(basket_table, min(supports))
     sets = cut_lineage(sets)
-    rules = strong_rules(association_rules(sets, n))
+    rules = strong_rules(association_rules(sets, n, min_confidence=DEFAULT_MIN_CONFIDENCE))
     levels = F.explode(F.filter(F.array(*[F.lit(float(s)) for s in supports]), lambda s: F.col("support") >= s))
     # Many sets and rules share a support, so counts per support leave few rows to spread over the levels.
     by_set = (sets.groupBy("support").agg(F.count(F.lit(1)).alias("n"), F.max(F.size("items")).alias("largest"))
