@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 
 import corpus_pipeline
 from tillroll.llm import neighbours, passages, simhash
@@ -69,6 +70,34 @@ def test_near_duplicates_match_brute_force(corpus, monkeypatch, hot_key):
     assert simhash.near_duplicates(corpus.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("hot_key", [simhash.HOT_KEY, 1])
+def test_fingerprints_link_at_two_bits_and_not_at_three(spark, monkeypatch, hot_key):
+    monkeypatch.setattr(simhash, "HOT_KEY", hot_key)
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, words: docs)
+    draw, rows = random.Random(11), []
+    for group in range(300):
+        fp = draw.getrandbits(64)
+        for apart in range(4):
+            twin = fp
+            for bit in draw.sample(range(64), apart):
+                twin ^= 1 << bit
+            rows += [(len(rows), fp), (len(rows) + 1, twin)]
+            fp = draw.getrandbits(64)
+    signed = [(i, fp - (fp >> 63 << 64)) for i, fp in rows]
+    got = {r.doc_id: r.component_id for r in simhash.near_duplicates(spark.createDataFrame(signed, "doc_id long, fp long")).collect()}
+    for (a, x), (b, y) in zip(rows[::2], rows[1::2]):
+        assert (got[a] == got[b]) == ((x ^ y).bit_count() <= 2)
+
+
+def test_fingerprints_match_their_definition(corpus):
+    for row in simhash.fingerprints(corpus, 3).join(corpus, "doc_id").collect():
+        found = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in row.text or "").split()
+        shingles = [" ".join(found[i:i + 3]) for i in range(max(1, len(found) - 2))] if found else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        assert row.fp % (1 << 64) == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) or \
+            row.doc_id in (5, None)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(99, 98), (98, 99), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
@@ -89,6 +118,14 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors).count() == 0
 
 
+def test_a_repeated_query_gets_one_whole_list(spark):
+    values = np.random.default_rng(5).normal(size=(60, 8))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in [*enumerate(values), (20, values[20]), (7, values[7])]],
+                                    "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 20")).toPandas()
+    assert len(found) == 20 and found["vec_id"].nunique() >= 19 and list(found["rank"]) == list(range(1, 21))
+
+
 def test_neighbours_of_outliers_are_all_found(spark):
     """Tight groups make the radius small; the few vectors far from them still get whole lists."""
     draw = np.random.default_rng(2)
@@ -101,6 +138,21 @@ def test_neighbours_of_outliers_are_all_found(spark):
     assert (few.groupby("query_id").size() == 15).all() and few["query_id"].nunique() == 6
 
 
+def test_stages_keep_columns_and_rows_whatever_the_documents_hold(spark, small_dir):
+    """Made up for the test: nulls, repeats, a very long text, and columns named like the stages' own."""
+    body = " ".join(f"ba{i % 7}na the of {i % 5}" for i in range(60))
+    rows = [(None, body + " one", None, 1), (1, None, "en", None), (2, "", "en", 0), (3, "the of and " * 30_000, "en", 5),
+            (4, body, "en", 3), (4, body, "en", 3), (5, "tail before " + body + " tail after", "en", 2)]
+    docs = spark.createDataFrame([(*r, "own", "own", "own") for r in rows],
+                                 "doc_id long, text string, lang string, n_chars long, kept string, row_key string, l string")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        for table in (docs, docs.limit(0)):
+            out = stage(spark, table, small_dir)
+            assert out.columns == docs.columns, name
+            assert all(r.kept == r.row_key == r.l == "own" for r in out.collect()), name
+    assert corpus_pipeline.packed_sequences(spark, docs, small_dir).count() >= len(rows)
+
+
 def test_pipeline_packs_what_the_stages_keep(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir)
     documents = spark.read.parquet(f"{small_dir}/documents.parquet")

@@ -3,6 +3,7 @@ import os
 import random
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -89,6 +90,24 @@ def test_shards_are_even_and_moves_are_few(spark, odd):
     assert all(sorted(g["slot"]) == list(range(len(g))) for _, g in rows.groupby("shard")) and len(rows) == len(ODD)
 
 
+def test_stored_slot_map_keeps_documents_in_place(spark, odd, scratch):
+    rows = [(i, "x" * (i * 37 % 400), "en") for i in range(2000)]
+    docs, path = spark.createDataFrame(rows, SCHEMA), f"{scratch}/slots"
+    first = sharding.shard_by_bytes(docs, 4, map_path=path).toPandas().set_index("doc_id")
+    grown = docs.union(spark.createDataFrame([(5000 + i, "y" * 300, "en") for i in range(60)], SCHEMA))
+    second = sharding.shard_by_bytes(grown, 4, map_path=path).toPandas().set_index("doc_id")
+    again = sharding.shard_by_bytes(grown, 4, map_path=path).toPandas().set_index("doc_id")
+    assert (second["shard"].reindex(first.index) != first["shard"]).mean() < 0.1 and (second["shard"] == again["shard"]).all()
+    assert first["map_version"].max() < second["map_version"].max() == again["map_version"].max()
+    assert sharding.read_slot_map(spark, path).version == second["map_version"].max()
+    totals = second.groupby("shard")["size"].sum()
+    assert totals.max() - totals.min() < 0.01 * totals.sum()
+    for row in sharding.shard_by_bytes(odd, 3).collect():
+        texts = {(len((t or "").encode()) + 1, crc32((t or "").encode())) for i, t, _ in ODD if i == row.doc_id}
+        assert (row["size"], row.text_crc32) in texts
+    assert sharding.shard_by_bytes(odd.limit(0), 3).count() == 0
+
+
 def test_repeated_windows_match_brute_force(spark, odd):
     draw = random.Random(2)
     for _ in range(200):
@@ -114,6 +133,18 @@ def test_language_on_held_out_documents(spark, small_dir, odd):
     assert all(found[i].lang_pred == "und" for i in (1, 2, 6))
 
 
+def test_letter_junk_goes_and_clean_documents_stay(spark, small_dir):
+    # Made up for the test: random letters in the shape of words, and signs that are numeric but no letters.
+    draw = random.Random(9)
+    junk = [(-i, " ".join("".join(draw.choice("bcdfghjklmnpqrstvwxz") for _ in range(7)) for _ in range(60)), None) for i in range(1, 20)]
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
+    odd = spark.createDataFrame([*junk, (-50, "½ ² ①", None), (-51, None, None), (-52, "", None)], docs.schema)
+    kept = {r.doc_id for r in language.in_known_language(docs.union(odd)).collect()}
+    assert min(kept) >= 0 and len(kept) >= 0.99 * docs.count()
+    assert {r.lang_pred for r in language.identify_languages(docs.union(odd)).where("doc_id <= -50").collect()} == {"und"}
+    assert language.in_known_language(docs.limit(0)).count() == 0
+
+
 def test_severity_follows_the_labels(spark, small_dir, odd):
     docs, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
     scored = toxicity.score_severity(docs, labels).withColumnRenamed("toxic", "found").join(labels, "doc_id").collect()

@@ -13,6 +13,7 @@ import os
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -125,6 +126,12 @@ class Aligner:
         return "".join(map(self._written.__getitem__, tokens.tolist()))[:-1]
 
 
+@lru_cache(maxsize=1)
+def worker_aligner(vocabulary_json: str, piece_model: bytes) -> Aligner:
+    """The aligner, which a worker process keeps from task to task."""
+    return Aligner(vocabulary_json, piece_model)
+
+
 def document_links(docs: DataFrame, vocabulary_json: str, piece_model: bytes) -> DataFrame:
     """Align both vocabularies over every whole text.
 
@@ -136,7 +143,7 @@ def document_links(docs: DataFrame, vocabulary_json: str, piece_model: bytes) ->
     names = [field.split()[0] for field in DOCUMENT_LINKS.split(", ")]
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = Aligner(*shared.value)
+        aligner = worker_aligner(*shared.value)
         for batch in batches:
             for first in range(0, len(batch), CHUNK):
                 part = batch.iloc[first:first + CHUNK].reset_index(drop=True)

@@ -193,6 +193,12 @@ def fast_encoder(bpe: Bpe) -> Callable[[str], list[int]]:
     return encode
 
 
+@lru_cache(maxsize=1)
+def worker_fast_encoder(vocabulary_json: str) -> Callable[[str], list[int]]:
+    """The compiled encoder, which a worker process keeps from task to task."""
+    return fast_encoder(Bpe(vocabulary_json))
+
+
 def encode_round_trip(docs: DataFrame, vocabulary_json: str) -> DataFrame:
     """Encode every whole text, decode the ids again, and digest both.
 

@@ -12,6 +12,20 @@ from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.tables import read_table
 
 
+# Whole texts that a Python worker holds at a time.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python workers a few at a time, so that many workers fit beside the JVM.
+
+    Holds for the session; a smaller number that has been set already stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return read_table(spark, data_dir, "documents")

@@ -9,7 +9,6 @@ length is the same wherever it stands.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 from tillroll.llm.documents import text_struct
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]").search
 MAX_ORDER = 4
 # Training documents per language, as an expected number; all counts come from whole texts.
 TRAIN_DOCUMENTS = 1500
@@ -29,6 +27,10 @@ TRAIN_DOCUMENTS = 1500
 MIN_COUNT = 3
 CACHE_WORDS = 300_000
 CACHED_LENGTH = 48
+# A text that costs this many times the usual bits a byte is in no known language. The first bits of a text
+# do not count, as a short one proves little.
+ODD_COST = 3
+FREE_BITS = 64
 
 
 def spaced_words(text: str) -> list[bytes]:
@@ -113,8 +115,8 @@ class ContextTrees:
         return place
 
 
-def train_trees(docs: DataFrame, train_documents: int = TRAIN_DOCUMENTS) -> ContextTrees:
-    """Learn from ``text`` and ``lang`` of about ``train_documents`` documents per language."""
+def labelled_sample(docs: DataFrame, train_documents: int = TRAIN_DOCUMENTS) -> tuple[DataFrame, list[str]]:
+    """About ``train_documents`` documents of each ``lang``, and all languages."""
     labelled = docs.where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     spark = docs.sparkSession
@@ -122,6 +124,12 @@ def train_trees(docs: DataFrame, train_documents: int = TRAIN_DOCUMENTS) -> Cont
                                    "lang string, share double")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 20)) / (1 << 20)
     sample = labelled.select("lang", "text", draw.alias("draw")).join(F.broadcast(shares), "lang").where("draw < share")
+    return sample.select("lang", "text"), sorted(sizes)
+
+
+def train_trees(docs: DataFrame, train_documents: int = TRAIN_DOCUMENTS) -> ContextTrees:
+    """Learn from ``text`` and ``lang`` of about ``train_documents`` documents per language."""
+    sample, languages = labelled_sample(docs, train_documents)
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words: dict[str, Counter] = defaultdict(Counter)
@@ -136,37 +144,62 @@ def train_trees(docs: DataFrame, train_documents: int = TRAIN_DOCUMENTS) -> Cont
                         counts[word[start:end]] += n
             yield pd.DataFrame({"lang": lang, "gram": list(counts), "n": list(counts.values())})
 
-    counted = (sample.select("lang", "text").mapInPandas(grams, "lang string, gram binary, n long")
+    counted = (sample.mapInPandas(grams, "lang string, gram binary, n long")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
                .where((F.col("n") >= MIN_COUNT) | (F.octet_length("gram") == 1)))
-    counts: dict[str, dict[bytes, int]] = {lang: {} for lang in sizes}
+    counts: dict[str, dict[bytes, int]] = {lang: {} for lang in languages}
     for part in counted.groupBy("lang").agg(F.collect_list(F.struct("gram", "n")).alias("grams")).toLocalIterator():
         counts[part["lang"]] = {bytes(g["gram"]): g["n"] for g in part["grams"]}
     return ContextTrees(counts)
 
 
 def language_of(docs: DataFrame, trees: ContextTrees) -> Column:
-    """A column ``struct<lang_pred, score>`` for the column ``text``.
+    """A column ``struct<lang_pred, score, cost>`` for the column ``text``.
 
     The score is the winner's share of the probability that all languages give
-    the text. A text that is null or has no letters is ``und`` with score 0,
-    and so is every text if no language has been learned.
+    the text, and the cost is the winner's bits a byte beyond ``FREE_BITS``. Of
+    languages that need equal bits the first by name wins. A text that is null
+    or has no letters is ``und`` with score 0, and so is every text if no
+    language has been learned.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def make():
         model = shared.value
 
-        def predict(text: str | None) -> tuple[str, float]:
-            if not text or not model.languages or not LETTER(text):
-                return UNDETERMINED, 0.0
-            bits = model.text_bits(text.lower().encode("utf-8", "replace").split())
+        def predict(text: str | None) -> tuple[str, float, float]:
+            if not text or not model.languages or not any(map(str.isalpha, text)):
+                return UNDETERMINED, 0.0, 0.0
+            words = text.lower().encode("utf-8", "replace").split()
+            bits = model.text_bits(words)
             best = int(bits.argmin())
-            return model.languages[best], float(1 / np.exp2(np.minimum(bits[best] - bits, 0)).sum())
+            cost = max(0.0, float(bits[best]) - FREE_BITS) / (sum(map(len, words)) + len(words))
+            return model.languages[best], float(1 / np.exp2(np.minimum(bits[best] - bits, 0)).sum()), cost
 
         return predict
 
-    return text_struct(make, "lang_pred string, score double")(F.col("text"))
+    return text_struct(make, "lang_pred string, score double, cost double")(F.col("text"))
+
+
+def in_known_language(docs: DataFrame, train_documents: int = TRAIN_DOCUMENTS) -> DataFrame:
+    """Drop documents without letters, and those whose text is like none of the labelled languages.
+
+    A text is unlike its best language if it costs ``ODD_COST`` times as many
+    bits a byte as half of that language's labelled documents do. If nothing is
+    labelled, every text with a letter stays. Null ids and repeated rows are
+    judged like any other row.
+    """
+    trees = train_trees(docs, train_documents)
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    sample, _ = labelled_sample(docs, train_documents)
+    usual = (sample.select(language_of(sample, trees).alias("l")).where(F.col("l.lang_pred") != UNDETERMINED)
+             .groupBy("l.lang_pred").agg(F.percentile_approx("l.cost", 0.5).alias("cost")).collect())
+    # One entry per language.
+    limits = F.create_map(*[F.lit(x) for r in usual for x in (r["lang_pred"], ODD_COST * r["cost"])]) if usual else F.lit(None)
+    judged = language_of(docs, trees)
+    limit = F.coalesce(limits[judged["lang_pred"]], F.lit(float("inf"))) if usual else F.lit(float("inf"))
+    return docs.where((judged["lang_pred"] != UNDETERMINED) & (judged["cost"] <= limit))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -179,7 +212,8 @@ def identify_languages(docs: DataFrame, train_documents: int = TRAIN_DOCUMENTS)
 
     Returns ``doc_id``, ``held_out``, ``lang_pred`` and ``score`` (0 to 1). The
     trees learn only from documents that are not held out and have a ``lang``.
+    Repeated rows each get a row, and null ids are never held out.
     """
     trees = train_trees(docs.where(~held_out(F.col("doc_id"))), train_documents)
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), language_of(docs, trees).alias("l"))
-            .select("doc_id", "held_out", "l.*"))
+            .select("doc_id", "held_out", "l.lang_pred", "l.score"))

@@ -117,7 +117,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     id. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` in
     double precision; ties go to the smaller ``vec_id``. Rows with a null id,
     a null, zero or non-finite vector, or another dimension than most take no
-    part. Of a repeated ``vec_id`` every row counts.
+    part. Of a repeated ``vec_id`` every row can be found, but only the one with
+    the smallest vector asks.
 
     Rows and queries are dealt into blocks, and each pair of blocks meets in
     one task. The radius is the smallest that reaches ``TARGET_RECALL`` of the
@@ -134,7 +135,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     if sizes is None:
         return spark.createDataFrame([], result)
     rows = rows.where(F.size("embedding") == sizes["d"])
-    asked = usable(queries).where(F.size("embedding") == sizes["d"])
+    asked = usable(queries).where(F.size("embedding") == sizes["d"]).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     draw = F.pmod(F.xxhash64("vec_id", F.lit("codes")), F.lit(1 << 20)) / (1 << 20)
     sample = rows.where(draw <= TRAIN_VECTORS / sizes["n"]).select("embedding").collect()
     n_queries = asked.count()

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.bpe import Bpe, fast_encoder
+from tillroll.llm.bpe import worker_fast_encoder
 from tillroll.session import cut_lineage
 
 SEQUENCE_TOKENS = 2048
@@ -119,7 +119,7 @@ def cut_pieces(docs: DataFrame, vocabulary_json: str, capacity: int = SEQUENCE_T
     vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary_json)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = fast_encoder(Bpe(vocabulary.value))
+        encode = worker_fast_encoder(vocabulary.value)
         for batch in batches:
             rows = []
             for row, text in enumerate(batch["text"]):

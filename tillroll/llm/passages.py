@@ -234,13 +234,12 @@ def repeated_passages(docs: DataFrame, row: str) -> DataFrame:
                    .mapInPandas(window_requests, REQUEST), keep_first=False)
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, into: str = "kept") -> DataFrame:
     """Drop every word that a repeated window of 50 words covers.
 
-    Returns all columns of ``docs`` with ``kept`` (``struct<n_words, n_removed,
-    text>``; the text with the dropped words cut out, its line breaks and
-    indentation otherwise untouched) appended under that name unless it is
-    taken, in which case the new column replaces it. Windows are
+    Returns all columns of ``docs`` and a column ``into`` (``struct<n_words,
+    n_removed, text>``; the text with the dropped words cut out, its line breaks
+    and indentation otherwise untouched), which replaces one of that name. Windows are
     judged on the input, not on what is left. A null text has no words. A null
     ``doc_id`` counts as larger than all others; rows that share a ``doc_id``
     are judged each by itself, and never against each other.
@@ -248,7 +247,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     row = "row_key"
     while row in docs.columns:
         row += "_"
-    keyed = docs.drop("kept").withColumn(row, F.xxhash64("doc_id", "text"))
+    keyed = docs.drop(into).withColumn(row, F.xxhash64("doc_id", "text"))
     found = repeated_passages(keyed, row)
 
     @F.pandas_udf("n_words long, n_removed long, text string")
@@ -264,9 +263,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             rows.append((len(words), n_removed, raw.decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
 
-    columns = [keyed[c] for c in docs.columns if c != "kept"]
+    columns = [keyed[c] for c in docs.columns if c != into]
     return (keyed.join(found, keyed[row] == found["row"], "left")
-            .select(*columns, cut(keyed["text"], found["spans"]).alias("kept")))
+            .select(*columns, cut(keyed["text"], found["spans"]).alias(into)))
 
 
 def passage_digests(docs: DataFrame) -> DataFrame:

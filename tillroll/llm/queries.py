@@ -8,6 +8,8 @@ the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.alignment import align_tokenizers, read_piece_model
@@ -24,7 +26,7 @@ from tillroll.llm.sharding import shard_by_bytes
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.token_files import token_matrices
 from tillroll.llm.toxicity import score_severity
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.session import ensure_checkpoint_dir, work_root
 from tillroll.sources.tables import read_table
 
 
@@ -34,8 +36,9 @@ def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in eight shards of nearly equal bytes."""
-    return shard_by_bytes(read_documents(spark, data_dir), n_shards=8)
+    """All documents in eight shards of nearly equal bytes, by the slot map kept for this folder."""
+    docs = read_documents(spark, data_dir)
+    return shard_by_bytes(docs, n_shards=8, map_path=f"{work_root(spark)}/slot_maps/{crc32(data_dir.encode()):08x}")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

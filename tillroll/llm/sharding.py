@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import cut_lineage
+from tillroll.sources.tables import read_if_written
 
 VIRTUAL_SLOTS = 4096
 
@@ -71,7 +72,7 @@ def virtual_slot(key: Column, n_slots: int = VIRTUAL_SLOTS) -> Column:
 
 
 def shard_by_bytes(docs: DataFrame, n_shards: int = 8, n_slots: int = VIRTUAL_SLOTS,
-                   slot_map: SlotMap | None = None) -> DataFrame:
+                   map_path: str | None = None) -> DataFrame:
     """Put every document into a shard so that shards hold nearly equal bytes.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 1), ``text_crc32``,
@@ -80,6 +81,10 @@ def shard_by_bytes(docs: DataFrame, n_shards: int = 8, n_slots: int = VIRTUAL_SL
     ``map_version``. A null text has no bytes and the checksum of no bytes;
     rows with a null or repeated ``doc_id`` are placed like any other.
 
+    With ``map_path`` the newest slot map stored there is the one rebalanced, so
+    that documents stay where they are unless balance asks for a move, and the
+    new version is stored.
+
     Bytes and rows per slot are summed first, so the driver sees ``n_slots``
     sums, whatever the table's size.
     """
@@ -89,14 +94,19 @@ def shard_by_bytes(docs: DataFrame, n_shards: int = 8, n_slots: int = VIRTUAL_SL
                                       virtual_slot(F.col("doc_id"), n_slots).alias("virtual_slot")))
     sums = {r["virtual_slot"]: r for r in records.groupBy("virtual_slot")
             .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()}
-    slot_map = (slot_map or SlotMap.initial(n_shards, n_slots)).rebalanced(
-        {slot: r["bytes"] for slot, r in sums.items()}, n_shards)
-
-    before, placed = [0] * n_shards, []
-    for slot, shard in enumerate(slot_map.shards):
-        placed.append((slot, shard, before[shard]))
-        before[shard] += sums[slot]["rows"] if slot in sums else 0
     spark = docs.sparkSession
+    stored = map_path and read_if_written(spark, map_path) is not None
+    before = read_slot_map(spark, map_path) if stored else SlotMap.initial(n_shards, n_slots)
+    slot_map = before.rebalanced({slot: r["bytes"] for slot, r in sums.items()}, n_shards)
+    if stored and slot_map.shards == before.shards:
+        slot_map = before
+    elif map_path:
+        write_slot_map(spark, slot_map, map_path)
+
+    rows_before, placed = [0] * n_shards, []
+    for slot, shard in enumerate(slot_map.shards):
+        placed.append((slot, shard, rows_before[shard]))
+        rows_before[shard] += sums[slot]["rows"] if slot in sums else 0
     slots = F.broadcast(spark.createDataFrame(placed, "virtual_slot int, shard int, rows_before long"))
     return (records
             .selectExpr("*", "row_number() over (partition by virtual_slot order by doc_id, text_crc32) - 1 as place")
