@@ -16,11 +16,14 @@ from tillroll.sources.tables import read_table
 BATCH_ROWS = 1000
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Hand whole texts to Python workers a few at a time, so that many workers fit beside the JVM.
+def lean_workers(spark: SparkSession) -> None:
+    """Keep Python workers few and small, so that they fit beside the JVM. Holds for the session.
 
-    Holds for the session; a smaller number that has been set already stays.
+    Workers get few whole texts at a time; a smaller number that has been set
+    already stays. Short tracebacks are off, as Spark would start a second set
+    of workers for functions with them beside that for tables made of local rows.
     """
+    spark.conf.set("spark.sql.execution.pyspark.udf.simplifiedTraceback.enabled", False)
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
         spark.conf.set(setting, BATCH_ROWS)

@@ -25,7 +25,7 @@ MAX_ORDER = 4
 TRAIN_DOCUMENTS = 1500
 # Contexts seen less often than this are left out of the trees.
 MIN_COUNT = 3
-CACHE_WORDS = 300_000
+CACHE_WORDS = 200_000
 CACHED_LENGTH = 48
 # A text that costs this many times the usual bits a byte is in no known language. The first bits of a text
 # do not count, as a short one proves little.
