@@ -1,10 +1,11 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import golden
-from tillroll.operators import basket, clean
+from tillroll.operators import basket, clean, closed
 
 
 def _baskets_df(spark, baskets):
@@ -120,3 +121,20 @@ def test_rule_records_round_metrics(spark):
     assert rec.consequents == "b, c"
     assert json.loads(rec.record) == {"antecedents": "a", "consequents": "b, c", "support": 0.3333,
                                       "confidence": 0.6667, "lift": 1.2346}
+
+
+@pytest.mark.parametrize("always", [[], ["c"]])
+def test_frequent_sets_follow_from_closed_ones(spark, monkeypatch, always):
+    """Sixty items that always come with "a" would give 2**60 frequent sets, but no further closed one."""
+    monkeypatch.setattr(closed, "SLICE_SETS", 2)
+    rng, twins = random.Random(12), [f"m{i:02}" for i in range(60)]
+    baskets = [[*rng.sample(list("abcdefgh"), rng.randint(0, 6)), *always] for _ in range(60)]
+    sets = _brute_itemsets(baskets, 0.1)
+    whole = _baskets_df(spark, [[*b, *(twins if "a" in b else [])] for b in baskets]).repartition(3)
+    found = closed.closed_itemsets(whole, 0.1).collect()
+    assert all(("a" in r["items"]) == (len(r["items"]) > 60) and r["items"] == sorted(r["items"]) for r in found)
+    got = {tuple(x for x in r["items"] if x not in twins): r["freq"] for r in found}
+    assert len(got) == len(found)
+    assert got == {s: n for s, n in sets.items() if not any(set(s) < set(t) and n == m for t, m in sets.items())}
+    assert all(n == max(m for t, m in got.items() if set(s) <= set(t)) for s, n in sets.items())
+    assert closed.closed_itemsets(whole.limit(0)).count() == 0

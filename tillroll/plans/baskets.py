@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import backtest, basket, recommend
+from tillroll.operators import backtest, basket, closed, recommend
 from tillroll.plans.lines import raw_lines, uncoded
 from tillroll.session import cut_lineage, new_run_folder, work_root
 from tillroll.sources.sinks import current_version, publish_dataset, read_current, write_json_lines, write_table
@@ -26,6 +26,11 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = b
     return basket.frequent_itemsets(baskets(spark, data_dir), min_support)[0]
 
 
+def closed_itemsets(spark: SparkSession, data_dir: str, min_support: float = basket.DEFAULT_MIN_SUPPORT) -> DataFrame:
+    """The itemsets from which all frequent ones and their counts follow."""
+    return closed.closed_itemsets(baskets(spark, data_dir), min_support)
+
+
 def association_rules(spark: SparkSession, data_dir: str, max_len: int | None = None,
                       min_support: float = basket.DEFAULT_MIN_SUPPORT) -> DataFrame:
     """All rules with a lift of at least one; ``max_len`` limits the items on both sides together."""

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, clean as cleaning, customers, trends
-from tillroll.session import new_run_folder, work_root
+from tillroll.session import kept_folder, new_run_folder, work_root
 from tillroll.schema import REQUIRED_LINE_COLUMNS, require_columns
-from tillroll.sources.sinks import commit_version, new_version, read_current, version_path, write_table
+from tillroll.sources.sinks import commit_version, new_version, publish_dataset, read_current, version_path, write_table
 from tillroll.sources.tables import read_invoice_lines
 
 
@@ -145,11 +145,14 @@ def monthly_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All five trend charts from one pass; each chart's table is written for dashboards."""
-    tables = trends.trend_tables(uncoded(spark, data_dir))
-    folder = new_run_folder(spark, "trend_report")
-    written = {chart: write_table(df, f"{folder}/{chart}") for chart, df in tables.items()}
-    return trends.trend_report_rows(written)
+    """All five trend charts from one pass, published together as the current charts of this folder."""
+    paths = publish_dataset(spark, kept_folder(spark, "trend_report", data_dir), trends.trend_tables(uncoded(spark, data_dir)))
+    return trends.trend_report_rows({chart: spark.read.parquet(path) for chart, path in paths.items()})
+
+
+def current_trend_chart(spark: SparkSession, data_dir: str, chart: str) -> DataFrame:
+    """One chart's table (country, product, day, month or hour) as ``trend_report`` last published it."""
+    return read_current(spark, kept_folder(spark, "trend_report", data_dir), chart)
 
 
 def approx_distinct_invoices_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +72,11 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
+def kept_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which every run of ``job`` over ``data_dir`` finds what earlier runs left."""
+    return f"{work_root(spark)}/{job}/kept-{crc32(data_dir.rstrip('/').encode()):08x}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 
