@@ -3,6 +3,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -43,6 +44,28 @@ def test_repeated_passages_match_brute_force(corpus):
     assert passages.passage_digests(corpus.limit(0)).count() == 0
 
 
+def test_a_very_common_passage_is_answered_in_parts():
+    draw = random.Random(3)
+    rows = []
+    for key, size in ((3, 1), (5, 400), (6, 2), (9, 90), (11, 1)):
+        rows += [(key, draw.randrange(3 if key == 9 else 10**6), i, i << 2 | draw.choice([passages.ASKED] * 9 + [passages.ANSWERED]))
+                 for i in range(size)]
+    rows += [(12, 7, 1, 4 | passages.KNOWN), (13, 7, 1, 8 | passages.ANSWERED)]
+    table = pd.DataFrame(sorted(rows), columns=["key", "id", "row", "span"])
+    for keep_first in (False, True):
+        want = []
+        for key, id_, row, span in table.itertuples(index=False):
+            group = table[(table["key"] == key) & (table["span"] & 3 != passages.ANSWERED)]
+            shared = group["id"].nunique() > 1 or (group["span"] & 3 == passages.KNOWN).any()
+            if span & 3 == passages.ANSWERED or (shared if keep_first else id_ > group["id"].min()):
+                want.append((row, (span >> 2) << 32 | span >> 2))
+        for size in (1, 7, 64, 1000):
+            parts = [table.iloc[i:i + size] for i in range(0, len(table), size)]
+            got = pd.concat(passages.answers(keep_first)(iter(parts)))
+            assert sorted(got.itertuples(index=False, name=None)) == sorted(want)
+            assert max(len(part) for part, _ in passages.answerable(iter(parts))) <= size + 40
+
+
 def test_layout_around_a_cut_passage_stays(spark):
     passage = "\n".join(f"w{i}" for i in range(60))
     rows = [(1, f"{passage}\n\nfirst"), (2, f"é  a:\n\n\t{passage}\n\n    b\u00a0c\n  d\n"), (3, " own\n\n  text ")]

@@ -22,8 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillroll.llm.documents import whole_groups
-
 WINDOW_WORDS = 50
 # A perfect difference set: every remainder but 0 is a difference of exactly one pair.
 PERIOD = 31
@@ -173,23 +171,59 @@ def repeated_in_document(block: Block, at: np.ndarray, key: np.ndarray, marked:
     return np.isin(mixed, mixed[marked])
 
 
+def answerable(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, int]]:
+    """Requests sorted by key and id, in parts that can be answered, and how many of a part's first rows were in an earlier one.
+
+    A passage found everywhere has a key with very many rows. Once two ids are
+    known, the rows so far are handed on, and the first alone stays to answer the rest.
+    """
+    held, old = None, 0
+    for batch in batches:
+        part = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        if part.empty:
+            yield part, 0
+            continue
+        key, ids = part["key"].to_numpy(), part["id"].to_numpy()
+        last = int(np.searchsorted(key, key[-1]))
+        if ids[last] < ids[-1]:
+            yield part, old
+            held, old = part.iloc[last:last + 1], 1
+        else:
+            yield part.iloc[:last], old
+            held, old = part.iloc[last:], old if last == 0 else 0
+    if held is not None:
+        yield held, old
+
+
 def answers(keep_first: bool):
     """Answer the requests of a partition that is sorted by key and id."""
+    def spans(part: pd.DataFrame) -> pd.DataFrame:
+        packed = part["span"].to_numpy()
+        start = packed >> 2 & 0x7FFFFFFF
+        return pd.DataFrame({"row": part["row"].to_numpy(), "span": start << 32 | start + (packed >> 33)})
+
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in whole_groups(batches, "key"):
-            packed = part["span"].to_numpy()
-            state, start = packed & 3, packed >> 2 & 0x7FFFFFFF
-            done = state == ANSWERED
-            key, ids = part["key"].to_numpy()[~done], part["id"].to_numpy()[~done]
+        answered = []
+
+        def asked() -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                done = (batch["span"].to_numpy() & 3) == ANSWERED
+                answered.append(spans(batch[done]))
+                yield batch[~done]
+
+        for part, old in answerable(asked()):
+            key, ids = part["key"].to_numpy(), part["id"].to_numpy()
             new = np.r_[True, key[1:] != key[:-1]][:len(key)]
             group, first = np.cumsum(new) - 1, np.flatnonzero(new)
             yes = ids > ids[first][group]
             if keep_first:
                 shared = np.zeros(len(first), bool)
-                shared[group[yes | (state[~done] == KNOWN)]] = True
+                shared[group[yes | ((part["span"].to_numpy() & 3) == KNOWN)]] = True
                 yes = shared[group]
-            done[np.flatnonzero(~done)[yes]] = True
-            yield pd.DataFrame({"row": part["row"].to_numpy()[done], "span": (start << 32 | start + (packed >> 33))[done]})
+            yes[:old] = False
+            yield pd.concat([*answered, spans(part[yes])])
+            answered.clear()
+        yield from answered
 
     return answer
 
