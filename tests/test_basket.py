@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import golden
-from tillroll.operators import basket, clean, closed
+from tillroll.operators import basket, clean, closed, itemsets
 
 
 def _baskets_df(spark, baskets):
@@ -38,6 +38,16 @@ def test_itemsets_match_brute_force(spark):
     assert n == 60 and got == _brute_itemsets(baskets, 0.1)
 
 
+def test_itemset_counts_add_up_over_blocks_and_slices(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "BLOCK_BASKETS", 70)
+    monkeypatch.setattr(itemsets, "SLICE_GROUPS", 2)
+    rng = random.Random(21)
+    baskets = [rng.sample(list("abcdefgh"), rng.randint(0, 7)) for _ in range(300)]
+    table = _baskets_df(spark, baskets).repartition(2)
+    got = {tuple(r["items"]): r["freq"] for r in itemsets.count_itemsets(table, 30).collect()}
+    assert got == _brute_itemsets(baskets, 0.1) and max(map(len, got)) > 3
+
+
 def test_support_exactly_at_threshold_is_kept(spark):
     baskets = [["x"] if i < 7 else ["y"] for i in range(100)]
     sets, _ = basket.frequent_itemsets(_baskets_df(spark, baskets), 0.07)

@@ -1,8 +1,8 @@
 """Basket mining: baskets per invoice, frequent itemsets and association rules.
 
-Frequent itemsets come from Spark MLlib's parallel FP-growth.  Rules are
-derived from the itemsets with DataFrame joins, so consequents of any size
-are kept (FP-growth's own rule generator only emits single-item ones).
+Frequent itemsets are counted level by level over baskets held as bits.
+Rules are derived from the itemsets with DataFrame joins, so consequents of
+any size are kept.
 """
 
 from __future__ import annotations
@@ -10,11 +10,11 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import code_point_codes
+from tillroll.operators.itemsets import count_itemsets
 from tillroll.session import cut_lineage, new_run_folder
 from tillroll.sources.sinks import write_table
 
@@ -56,11 +56,7 @@ def min_count(min_support: float, n: int) -> int:
 
 
 def frequent_itemsets(basket_table: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT):
-    """Every item set in at least ``min_support`` of the baskets, and the basket count N.
-
-    FP-growth rounds ``min_support * N`` up, which loses sets exactly at the
-    threshold; it is handed a support half a basket below the exact count.
-    """
+    """Every item set in at least ``min_support`` of the baskets, and the basket count N."""
     spark = basket_table.sparkSession
     table = cut_lineage(basket_table.select("items"))
     n = table.count()
@@ -69,11 +65,7 @@ def frequent_itemsets(basket_table: DataFrame, min_support: float = DEFAULT_MIN_
     count = min_count(min_support, n)
     if count > n:
         return spark.createDataFrame([], ITEMSET_SCHEMA), n
-    model = FPGrowth(itemsCol="items", minSupport=(count - 0.5) / n, minConfidence=1.0).fit(table)
-    sets = (model.freqItemsets
-            .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
-            .where(F.col("freq") >= count)
-            .withColumn("support", F.col("freq") / F.lit(float(n))))
+    sets = count_itemsets(table, count).withColumn("support", F.col("freq") / F.lit(float(n)))
     return sets, n
 
 
