@@ -133,6 +133,13 @@ def test_language_on_held_out_documents(spark, small_dir, odd):
     assert all(found[i].lang_pred == "und" for i in (1, 2, 6))
 
 
+def test_languages_are_learned_from_every_labelled_text(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "if(id % 4 = 0, 'ab', 'ac') as text", "'xx' as lang")
+    # After " ", "a" came 4,000 times; after " a", "b" came 1,000 times out of 4,000, with two letters to choose from.
+    bits = language.train_trees(docs).word_bits(b" ab")
+    assert bits == pytest.approx([np.log2(4001 / 4000) + np.log2(4002 / 1000)])
+
+
 def test_letter_junk_goes_and_clean_documents_stay(spark, small_dir):
     # Made up for the test: random letters in the shape of words, and signs that are numeric but no letters.
     draw = random.Random(9)

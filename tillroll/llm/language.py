@@ -18,13 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import text_struct
+from tillroll.session import cut_lineage
 
 UNDETERMINED = "und"
 MAX_ORDER = 4
-# Training documents per language, as an expected number; all counts come from whole texts.
-TRAIN_DOCUMENTS = 1500
-# Contexts seen less often than this are left out of the trees.
+# Counts of longer training texts are scaled to this many bytes a language, so that trees keep their size and
+# the price of an escape however much text they have learned from.
+COUNTED_BYTES = 3_000_000
+# Contexts seen less often than this, as scaled, are left out of the trees.
 MIN_COUNT = 3
+# Different words of a language that a task holds while it counts.
+HELD_WORDS = 50_000
 CACHE_WORDS = 200_000
 CACHED_LENGTH = 48
 # A text that costs this many times the usual bits a byte is in no known language. The first bits of a text
@@ -41,10 +45,10 @@ class ContextTrees:
     """Code lengths in bits of a byte after its context, for all languages at once.
 
     ``counts[language][gram]`` counts the grams of 1 to ``MAX_ORDER + 1``
-    bytes: a context followed by a byte.
+    bytes: a context followed by a byte. Counts may be scaled.
     """
 
-    def __init__(self, counts: dict[str, dict[bytes, int]]):
+    def __init__(self, counts: dict[str, dict[bytes, float]]):
         self.languages = sorted(counts)
         n = len(self.languages)
         seen: dict[bytes, np.ndarray] = defaultdict(lambda: np.zeros(n))
@@ -115,39 +119,37 @@ class ContextTrees:
         return place
 
 
-def labelled_sample(docs: DataFrame, train_documents: int = TRAIN_DOCUMENTS) -> tuple[DataFrame, list[str]]:
-    """About ``train_documents`` documents of each ``lang``, and all languages."""
-    labelled = docs.where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    spark = docs.sparkSession
-    shares = spark.createDataFrame([(lang, min(1.0, train_documents / n)) for lang, n in sizes.items()],
-                                   "lang string, share double")
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 20)) / (1 << 20)
-    sample = labelled.select("lang", "text", draw.alias("draw")).join(F.broadcast(shares), "lang").where("draw < share")
-    return sample.select("lang", "text"), sorted(sizes)
-
-
-def train_trees(docs: DataFrame, train_documents: int = TRAIN_DOCUMENTS) -> ContextTrees:
-    """Learn from ``text`` and ``lang`` of about ``train_documents`` documents per language."""
-    sample, languages = labelled_sample(docs, train_documents)
+def train_trees(docs: DataFrame) -> ContextTrees:
+    """Learn from ``text`` and ``lang`` of every document that has both."""
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text")
+    sizes = labelled.groupBy("lang").agg(F.sum(F.octet_length("text").cast("bigint")).alias("bytes")).collect()
+    scales = docs.sparkSession.createDataFrame([(r["lang"], max(1.0, r["bytes"] / COUNTED_BYTES)) for r in sizes],
+                                               "lang string, scale double")
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words: dict[str, Counter] = defaultdict(Counter)
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                words[lang].update(spaced_words(text))
-        for lang, counted in words.items():
+
+        def spelled(lang: str) -> pd.DataFrame:
             counts: Counter = Counter()
-            for word, n in counted.items():
+            for word, n in words.pop(lang).items():
                 for end in range(2, len(word) + 1):
                     for start in range(max(0, end - MAX_ORDER - 1), end):
                         counts[word[start:end]] += n
-            yield pd.DataFrame({"lang": lang, "gram": list(counts), "n": list(counts.values())})
+            return pd.DataFrame({"lang": lang, "gram": list(counts), "n": list(counts.values())})
 
-    counted = (sample.mapInPandas(grams, "lang string, gram binary, n long")
-               .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        for batch in batches:
+            for lang, text in zip(batch["lang"], batch["text"]):
+                words[lang].update(spaced_words(text))
+                if len(words[lang]) > HELD_WORDS:
+                    yield spelled(lang)
+        for lang in list(words):
+            yield spelled(lang)
+
+    counted = (labelled.mapInPandas(grams, "lang string, gram binary, n long")
+               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).join(F.broadcast(scales), "lang")
+               .select("lang", "gram", (F.col("n") / F.col("scale")).alias("n"))
                .where((F.col("n") >= MIN_COUNT) | (F.octet_length("gram") == 1)))
-    counts: dict[str, dict[bytes, int]] = {lang: {} for lang in languages}
+    counts: dict[str, dict[bytes, float]] = {r["lang"]: {} for r in sizes}
     for part in counted.groupBy("lang").agg(F.collect_list(F.struct("gram", "n")).alias("grams")).toLocalIterator():
         counts[part["lang"]] = {bytes(g["gram"]): g["n"] for g in part["grams"]}
     return ContextTrees(counts)
@@ -181,7 +183,7 @@ def language_of(docs: DataFrame, trees: ContextTrees) -> Column:
     return text_struct(make, "lang_pred string, score double, cost double")(F.col("text"))
 
 
-def in_known_language(docs: DataFrame, train_documents: int = TRAIN_DOCUMENTS) -> DataFrame:
+def in_known_language(docs: DataFrame) -> DataFrame:
     """Drop documents without letters, and those whose text is like none of the labelled languages.
 
     A text is unlike its best language if it costs ``ODD_COST`` times as many
@@ -189,17 +191,20 @@ def in_known_language(docs: DataFrame, train_documents: int = TRAIN_DOCUMENTS) -
     labelled, every text with a letter stays. Null ids and repeated rows are
     judged like any other row.
     """
-    trees = train_trees(docs, train_documents)
+    trees = train_trees(docs)
     if not trees.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    sample, _ = labelled_sample(docs, train_documents)
-    usual = (sample.select(language_of(sample, trees).alias("l")).where(F.col("l.lang_pred") != UNDETERMINED)
-             .groupBy("l.lang_pred").agg(F.percentile_approx("l.cost", 0.5).alias("cost")).collect())
+    # Judged once, for the usual costs as well as for the choice.
+    judged = cut_lineage(docs.select(F.struct("*").alias("doc"), language_of(docs, trees).alias("l"))
+                         .where(F.col("l.lang_pred") != UNDETERMINED))
+    usual = (judged.where("doc.lang is not null").groupBy("l.lang_pred")
+             .agg(F.percentile_approx("l.cost", 0.5).alias("cost")).collect())
+    if not usual:
+        return judged.select("doc.*")
     # One entry per language.
-    limits = F.create_map(*[F.lit(x) for r in usual for x in (r["lang_pred"], ODD_COST * r["cost"])]) if usual else F.lit(None)
-    judged = language_of(docs, trees)
-    limit = F.coalesce(limits[judged["lang_pred"]], F.lit(float("inf"))) if usual else F.lit(float("inf"))
-    return docs.where((judged["lang_pred"] != UNDETERMINED) & (judged["cost"] <= limit))
+    limits = F.create_map(*[F.lit(x) for r in usual for x in (r["lang_pred"], ODD_COST * r["cost"])])
+    limit = F.coalesce(limits[F.col("l.lang_pred")], F.lit(float("inf")))
+    return judged.where(F.col("l.cost") <= limit).select("doc.*")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -207,13 +212,13 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def identify_languages(docs: DataFrame, train_documents: int = TRAIN_DOCUMENTS) -> DataFrame:
+def identify_languages(docs: DataFrame) -> DataFrame:
     """Predict the language of every whole text.
 
     Returns ``doc_id``, ``held_out``, ``lang_pred`` and ``score`` (0 to 1). The
     trees learn only from documents that are not held out and have a ``lang``.
     Repeated rows each get a row, and null ids are never held out.
     """
-    trees = train_trees(docs.where(~held_out(F.col("doc_id"))), train_documents)
+    trees = train_trees(docs.where(~held_out(F.col("doc_id"))))
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), language_of(docs, trees).alias("l"))
             .select("doc_id", "held_out", "l.lang_pred", "l.score"))
