@@ -140,6 +140,13 @@ def test_languages_are_learned_from_every_labelled_text(spark):
     assert bits == pytest.approx([np.log2(4001 / 4000) + np.log2(4002 / 1000)])
 
 
+def test_gram_counts_match_plain_counting():
+    words = language.spaced_words("Über the  theme\n\na b")
+    plain = Counter(w[start:end] for w in words for end in range(2, len(w) + 1) for start in range(max(0, end - 5), end))
+    counted = language.gram_counts("en", words)
+    assert {language.gram_bytes(int(g)): n for g, n in zip(counted["gram"], counted["n"])} == plain
+
+
 def test_letter_junk_goes_and_clean_documents_stay(spark, small_dir):
     # Made up for the test: random letters in the shape of words, and signs that are numeric but no letters.
     draw = random.Random(9)

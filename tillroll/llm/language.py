@@ -27,8 +27,10 @@ MAX_ORDER = 4
 COUNTED_BYTES = 3_000_000
 # Contexts seen less often than this, as scaled, are left out of the trees.
 MIN_COUNT = 3
-# Different words of a language that a task holds while it counts.
-HELD_WORDS = 50_000
+# Letters of training text that a task counts at a time.
+HELD_LETTERS = 2_000_000
+# A gram is counted as a number: its bytes below, its length above these bits.
+GRAM_BITS = 8 * (MAX_ORDER + 1)
 CACHE_WORDS = 200_000
 CACHED_LENGTH = 48
 # A text that costs this many times the usual bits a byte is in no known language. The first bits of a text
@@ -119,6 +121,22 @@ class ContextTrees:
         return place
 
 
+def gram_counts(lang: str, words: list[bytes]) -> pd.DataFrame:
+    """Counts of the grams of ``words``, which begin with a space; a gram ends behind that space."""
+    text = np.frombuffer(b"".join(words), np.uint8)
+    place = np.arange(len(text))
+    since_space = place - np.maximum.accumulate(np.where(text == 32, place, 0))
+    grams, found = np.zeros(len(text), np.int64), []
+    for length in range(1, MAX_ORDER + 2):
+        grams[length - 1:] |= text[:len(text) - length + 1].astype(np.int64) << 8 * (length - 1)
+        found.append(np.unique(grams[since_space >= max(1, length - 1)] | length << GRAM_BITS, return_counts=True))
+    return pd.DataFrame({"lang": lang, "gram": np.concatenate([f[0] for f in found]), "n": np.concatenate([f[1] for f in found])})
+
+
+def gram_bytes(gram: int) -> bytes:
+    return (gram & (1 << GRAM_BITS) - 1).to_bytes(gram >> GRAM_BITS, "big")
+
+
 def train_trees(docs: DataFrame) -> ContextTrees:
     """Learn from ``text`` and ``lang`` of every document that has both."""
     labelled = docs.where("lang is not null and text is not null").select("lang", "text")
@@ -127,31 +145,25 @@ def train_trees(docs: DataFrame) -> ContextTrees:
                                                "lang string, scale double")
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words: dict[str, Counter] = defaultdict(Counter)
-
-        def spelled(lang: str) -> pd.DataFrame:
-            counts: Counter = Counter()
-            for word, n in words.pop(lang).items():
-                for end in range(2, len(word) + 1):
-                    for start in range(max(0, end - MAX_ORDER - 1), end):
-                        counts[word[start:end]] += n
-            return pd.DataFrame({"lang": lang, "gram": list(counts), "n": list(counts.values())})
-
+        held: dict[str, list[bytes]] = defaultdict(list)
+        sizes: Counter = Counter()
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                words[lang].update(spaced_words(text))
-                if len(words[lang]) > HELD_WORDS:
-                    yield spelled(lang)
-        for lang in list(words):
-            yield spelled(lang)
-
-    counted = (labelled.mapInPandas(grams, "lang string, gram binary, n long")
+                held[lang] += spaced_words(text)
+                sizes[lang] += len(text)
+                if sizes.total() > HELD_LETTERS:
+                    yield from (gram_counts(lang, words) for lang, words in held.items())
+                    held.clear()
+                    sizes.clear()
+        yield from (gram_counts(lang, words) for lang, words in held.items())
+
+    counted = (labelled.mapInPandas(grams, "lang string, gram long, n long")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")).join(F.broadcast(scales), "lang")
                .select("lang", "gram", (F.col("n") / F.col("scale")).alias("n"))
-               .where((F.col("n") >= MIN_COUNT) | (F.octet_length("gram") == 1)))
+               .where((F.col("n") >= MIN_COUNT) | (F.shiftright("gram", GRAM_BITS) == 1)))
     counts: dict[str, dict[bytes, float]] = {r["lang"]: {} for r in sizes}
     for part in counted.groupBy("lang").agg(F.collect_list(F.struct("gram", "n")).alias("grams")).toLocalIterator():
-        counts[part["lang"]] = {bytes(g["gram"]): g["n"] for g in part["grams"]}
+        counts[part["lang"]] = {gram_bytes(g["gram"]): g["n"] for g in part["grams"]}
     return ContextTrees(counts)
 
 
@@ -194,9 +206,9 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     trees = train_trees(docs)
     if not trees.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    # Judged once, for the usual costs as well as for the choice.
-    judged = cut_lineage(docs.select(F.struct("*").alias("doc"), language_of(docs, trees).alias("l"))
-                         .where(F.col("l.lang_pred") != UNDETERMINED))
+    # Judged once, for the usual costs as well as for the choice; a filter before the cut would judge texts again.
+    judged = (cut_lineage(docs.select(F.struct("*").alias("doc"), language_of(docs, trees).alias("l")))
+              .where(F.col("l.lang_pred") != UNDETERMINED))
     usual = (judged.where("doc.lang is not null").groupBy("l.lang_pred")
              .agg(F.percentile_approx("l.cost", 0.5).alias("cost")).collect())
     if not usual:
