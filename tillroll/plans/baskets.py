@@ -45,8 +45,10 @@ def support_sweep(spark: SparkSession, data_dir: str, supports: tuple[float, ...
 
 def rules_root(lines: DataFrame, *thresholds: float) -> str:
     """Where the rules of exactly these lines and thresholds are stored, whatever the order of the lines."""
-    row = lines.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*lines.columns).cast("decimal(38,0)"))).first()
-    return f"{work_root(lines.sparkSession)}/rules/" + "_".join(map(str, (row[0], row[1] or 0, *thresholds)))
+    # Digests are added up in three parts of at most 22 bits, whose sums fit a bigint for any number of lines.
+    parts = [F.shiftright("digest", 42), F.shiftright("digest", 21).bitwiseAND(0x1FFFFF), F.col("digest").bitwiseAND(0x1FFFFF)]
+    row = lines.select(F.xxhash64(*lines.columns).alias("digest")).agg(F.count(F.lit(1)), *map(F.sum, parts)).first()
+    return f"{work_root(lines.sparkSession)}/rules/" + "_".join(str(part or 0) for part in (*row, *thresholds))
 
 
 def mine_rules(spark: SparkSession, data_dir: str, min_support: float = basket.DEFAULT_MIN_SUPPORT,
