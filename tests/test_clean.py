@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import LINE_SCHEMA, golden
+from tillroll import session
 from tillroll.operators import clean, customers, trends
 from tillroll.plans.lines import preprocess_dataset
 from tillroll.schema import MissingColumnsError
@@ -118,3 +119,22 @@ def test_preprocess_dataset_replaces_the_current_dataset(spark, scratch):
     assert counts == {"clean_lines": 6, "customer_features": 3}
     current = read_current(spark, f"{work_root(spark)}/dataset", "clean_lines")
     assert sorted(r.row_order for r in current.collect()) == [1, 2, 4, 5, 7, 8]
+
+
+def test_lines_without_repeats_are_grouped_by_invoice_and_product_in_place(spark, capsys):
+    kept = clean.drop_repeats(golden(spark))
+    assert kept.count() == 16
+    kept.groupBy("invoice", "description").count().explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_larger_tables_are_shuffled_in_more_parts(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(setting, None)
+    try:
+        session.fit_shuffles(spark, 420_000_000)
+        parts = int(spark.conf.get(setting))
+        session.fit_shuffles(spark, 10)
+        assert int(spark.conf.get(setting)) == parts and 420_000_000 / parts <= session.ROWS_PER_PART
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
