@@ -128,6 +128,14 @@ def test_lines_without_repeats_are_grouped_by_invoice_and_product_in_place(spark
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_positions_are_gathered_for_repeated_lines_only(spark, capsys):
+    groups = clean.duplicate_line_groups(golden(spark).union(golden(spark).where("row_order in (3, 14, 17)").selectExpr(
+        "row_order + 100 as row_order", "* except (row_order)")))
+    assert sorted(map(tuple, groups.collect())) == [(2, 3, [2, 3, 103]), (14, 2, [14, 114]), (17, 2, [17, 117])]
+    groups.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+
+
 def test_larger_tables_are_shuffled_in_more_parts(spark):
     setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     before = spark.conf.get(setting, None)
