@@ -116,3 +116,5 @@ def test_rules_are_mined_once_for_the_same_lines(spark, scratch):
     assert first.inputFiles() == again.inputFiles() and first.count() == 4
     got = basket_jobs.recommend_for_customers(spark, scratch)
     assert got.count() == 0  # every customer holds all four products
+    # Purchases are gathered once, not read from the lines again by each later step.
+    assert not any("invoice_lines" in file for file in got.inputFiles())
