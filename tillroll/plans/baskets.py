@@ -115,7 +115,7 @@ def recommend_for_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each hidden item of later baskets under rules from earlier ones; the hit rate is written apart."""
-    clean = cut_lineage(uncoded(spark, data_dir))
+    clean = cut_lineage(uncoded(spark, data_dir).select("invoice", "description", "quantity", "invoice_date"))
     split = cut_lineage(backtest.split_baskets(basket.baskets(clean), clean))
     rules = cut_lineage(basket.rules_of_baskets(split.where("not is_later").select("invoice", "items")))
     folder = new_run_folder(spark, "backtest_recommendations")
